@@ -1,18 +1,341 @@
 """Jobs over a folder of stored tables.
 
 Each function takes a session and the folder holding ``<table>.parquet``
-files, reads what it needs and returns a lazy DataFrame (or, for jobs that
-write, the DataFrame they wrote).
+files, reads what it needs and returns a DataFrame. Jobs that write files
+take their output folders as arguments (see ``exports``); the functions here
+that write place their output under the session's checkpoint folder.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from dermatrix.operators import matrix
-from dermatrix.sources.tables import read_inputs
+from dermatrix.operators import (
+    activity,
+    agreement,
+    approx,
+    attributes,
+    characteristics,
+    cleaning,
+    matrix,
+    quality,
+    registry,
+    reliability,
+    model,
+)
+from dermatrix.operators.attributes import characteristic_rows, unfit_reason_rows
+from dermatrix.plans import exports
+from dermatrix.schemas import EVALUATION
+from dermatrix.session import scratch_path
+from dermatrix.sources import uploads
+from dermatrix.sources.tables import read_inputs, read_table
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# The platform's characteristic and unfit-reason vocabularies, lower-cased:
+# the attributes of the fixed matrix layout.
+KNOWN_CHARACTERISTICS = (
+    "scales", "induration", "erythema", "papules", "pustules", "vesicles", "crusts",
+    "lichenification", "excoriation", "atrophy", "ulceration", "telangiectasia", "érosion",
+)
+KNOWN_UNFIT_REASONS = (
+    "bad_light", "bad_framing", "blurry", "too_far", "hair_obstruction", "reflection",
+    "wrong_body_site", "low_resolution",
+)
+
+# Day refreshed by the daily job when none is given.
+DEFAULT_REFRESH_DAY = dt.date(2026, 6, 15)
+
+
+def _ev(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "evaluations")
+
+
+def _derms(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "derms")
+
+
+def _cc(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "clinical_characteristics")
 
 
+def _ur(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "unfit_reasons")
+
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "upload_lines")
+
+
+# The matrix and its parts.
+
 def image_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """One wide row per image: ImageId plus ordered (column, value) cells."""
     return matrix.image_matrix(read_inputs(spark, folder))
+
+
+def image_matrix_long(spark: SparkSession, folder: str) -> DataFrame:
+    """The matrix in long form: one row per counted evaluation and attribute."""
+    return matrix.matrix_long(read_inputs(spark, folder))
+
+
+def observed_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The matrix layout in use: position, columnName, dermId, kind, attribute."""
+    return matrix.observed_columns(read_inputs(spark, folder))
+
+
+def matrix_fixed_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """The matrix over every registered derm and the platform's full attribute vocabulary."""
+    inputs = read_inputs(spark, folder)
+    derm_rows = inputs.derms.select("id", "name").limit(agreement.MAX_MEMBERS + 1).collect()
+    layout = matrix.fixed_layout(
+        [(r["id"], r["name"]) for r in derm_rows], KNOWN_CHARACTERISTICS, KNOWN_UNFIT_REASONS
+    )
+    return matrix.image_matrix(inputs, layout)
+
+
+def diagnoses_by_derm(spark: SparkSession, folder: str) -> DataFrame:
+    """Per image, each derm's counted evaluation id and diagnosis side by side."""
+    return matrix.diagnoses_by_derm(_ev(spark, folder), _derms(spark, folder))
+
+
+def characteristics_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per evaluationId with a boolean cell per characteristic attribute."""
+    return matrix.wide_attributes(characteristic_rows(_cc(spark, folder)), T.BooleanType())
+
+
+def unfit_reasons_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per evaluationId with a true-or-null cell per unfit reason."""
+    return matrix.wide_attributes(unfit_reason_rows(_ur(spark, folder)), T.BooleanType())
+
+
+# Cleaning, filters and joins.
+
+def evaluations_distinct(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.distinct_evaluations(_ev(spark, folder))
+
+
+def latest_evaluation_per_image_derm(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.latest_per_image_derm(_ev(spark, folder))
+
+
+def evaluations_with_derm(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.evaluations_with_derm(_ev(spark, folder), _derms(spark, folder))
+
+
+def evaluations_conformed(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.conform(_ev(spark, folder), EVALUATION)
+
+
+def unfit_evaluations(spark: SparkSession, folder: str) -> DataFrame:
+    from dermatrix.functions.columns import is_nep
+
+    return _ev(spark, folder).where(is_nep("diagnosis"))
+
+
+def diagnosed_evaluations(spark: SparkSession, folder: str) -> DataFrame:
+    from dermatrix.functions.columns import is_diagnosed
+
+    return _ev(spark, folder).where(is_diagnosed("diagnosis"))
+
+
+def evaluation_characteristics(spark: SparkSession, folder: str) -> DataFrame:
+    return attributes.evaluation_characteristics(_ev(spark, folder), _cc(spark, folder))
+
+
+def evaluation_unfit_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    return attributes.evaluation_unfit_reasons(_ev(spark, folder), _ur(spark, folder))
+
+
+# Registry and quality reports.
+
+def derm_registry_check(spark: SparkSession, folder: str) -> DataFrame:
+    return registry.derm_registry_check(_derms(spark, folder))
+
+
+def derm_name_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return registry.derm_name_columns(_derms(spark, folder))
+
+
+def not_null_check(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.not_null_check(read_inputs(spark, folder))
+
+
+def orphan_child_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.orphan_child_rows(read_inputs(spark, folder))
+
+
+def misplaced_child_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.misplaced_child_rows(read_inputs(spark, folder))
+
+
+def unknown_derm_evaluations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.unknown_derm_evaluations(_ev(spark, folder), _derms(spark, folder))
+
+
+def repeated_image_derm_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.repeated_image_derm_pairs(_ev(spark, folder))
+
+
+def conflicting_characteristic_marks(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.conflicting_characteristic_marks(_cc(spark, folder))
+
+
+def repeated_rows_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.repeated_rows_report(read_inputs(spark, folder))
+
+
+def late_evaluations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.late_evaluations(_ev(spark, folder))
+
+
+def diagnosis_value_issues(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.diagnosis_value_issues(_ev(spark, folder))
+
+
+def attribute_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.attribute_spellings(_cc(spark, folder), _ur(spark, folder))
+
+
+# Activity and agreement.
+
+def derm_daily_workload(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.derm_daily_workload(_ev(spark, folder), _derms(spark, folder))
+
+
+def derm_evaluation_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.derm_evaluation_summary(_ev(spark, folder), _derms(spark, folder))
+
+
+def image_evaluation_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.image_evaluation_summary(_ev(spark, folder))
+
+
+def image_first_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.image_first_evaluation(_ev(spark, folder))
+
+
+def diagnosis_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.diagnosis_distribution(_ev(spark, folder), _derms(spark, folder))
+
+
+def evaluator_count_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.evaluator_count_histogram(_ev(spark, folder), _derms(spark, folder))
+
+
+def images_missing_derms(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.images_missing_derms(_ev(spark, folder), _derms(spark, folder))
+
+
+def image_consensus_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.image_consensus_diagnosis(_ev(spark, folder), _derms(spark, folder))
+
+
+def conflicting_diagnosis_images(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.conflicting_diagnosis_images(_ev(spark, folder), _derms(spark, folder))
+
+
+def characteristic_prevalence_by_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
+    return characteristics.characteristic_prevalence_by_diagnosis(
+        _ev(spark, folder), _derms(spark, folder), _cc(spark, folder)
+    )
+
+
+def characteristic_selection_rate_by_derm(spark: SparkSession, folder: str) -> DataFrame:
+    return characteristics.characteristic_selection_rate_by_derm(
+        _ev(spark, folder), _derms(spark, folder), _cc(spark, folder)
+    )
+
+
+def unfit_reason_counts_by_derm(spark: SparkSession, folder: str) -> DataFrame:
+    return characteristics.unfit_reason_counts_by_derm(_ev(spark, folder), _derms(spark, folder), _ur(spark, folder))
+
+
+def diagnosis_agreement_by_derm_pair(spark: SparkSession, folder: str) -> DataFrame:
+    return agreement.diagnosis_agreement_by_derm_pair(_ev(spark, folder), _derms(spark, folder))
+
+
+def diagnosis_kappa_by_derm_pair(spark: SparkSession, folder: str) -> DataFrame:
+    return agreement.diagnosis_kappa_by_derm_pair(_ev(spark, folder), _derms(spark, folder))
+
+
+def characteristic_agreement_by_derm_pair(spark: SparkSession, folder: str) -> DataFrame:
+    return agreement.characteristic_agreement_by_derm_pair(_ev(spark, folder), _derms(spark, folder), _cc(spark, folder))
+
+
+def characteristic_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    return agreement.characteristic_cooccurrence(_ev(spark, folder), _derms(spark, folder), _cc(spark, folder))
+
+
+def unfit_reason_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    return agreement.unfit_reason_cooccurrence(_ev(spark, folder), _derms(spark, folder), _ur(spark, folder))
+
+
+# Estimates.
+
+def approx_distinct_images_by_derm(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_images_by_derm(_ev(spark, folder), _derms(spark, folder))
+
+
+def approx_load_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_load_delay_quantiles(_ev(spark, folder), _derms(spark, folder))
+
+
+def approx_top_diagnoses(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.top_diagnoses(_ev(spark, folder))
+
+
+def rater_reliability_em(spark: SparkSession, folder: str) -> DataFrame:
+    return reliability.rater_reliability(_ev(spark, folder), _derms(spark, folder)).derms
+
+
+def diagnosis_from_characteristics_model(spark: SparkSession, folder: str) -> DataFrame:
+    return model.diagnosis_model_report(_ev(spark, folder), _derms(spark, folder), _cc(spark, folder))
+
+
+# Uploaded CSV files.
+
+def upload_file_validation(spark: SparkSession, folder: str) -> DataFrame:
+    return uploads.upload_file_validation(_lines(spark, folder))
+
+
+def rejected_upload_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return uploads.rejected_upload_lines(_lines(spark, folder))
+
+
+def ingest_evaluations_csv(spark: SparkSession, folder: str) -> DataFrame:
+    return uploads.typed_rows(_lines(spark, folder), "evaluations")
+
+
+def ingest_characteristics_csv(spark: SparkSession, folder: str) -> DataFrame:
+    return uploads.typed_rows(_lines(spark, folder), "clinicalCharacteristics")
+
+
+def ingest_unfit_reasons_csv(spark: SparkSession, folder: str) -> DataFrame:
+    return uploads.typed_rows(_lines(spark, folder), "unfitReasons")
+
+
+def ingest_derms_csv(spark: SparkSession, folder: str) -> DataFrame:
+    return uploads.typed_rows(_lines(spark, folder), "derms")
+
+
+# Jobs that write, into fresh folders under the checkpoint folder.
+
+def derms_export_job(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.derms_export_job(_derms(spark, folder), scratch_path(spark, "derms-export"))
+
+
+def csv_sink_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.csv_sink_roundtrip(_ev(spark, folder), scratch_path(spark, "evaluations-csv"))
+
+
+def image_matrix_csv_job(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.image_matrix_csv_job(
+        _lines(spark, folder), scratch_path(spark, "matrix-csv"), scratch_path(spark, "rejected-files")
+    )
+
+
+def image_matrix_sorted_export(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.image_matrix_sorted_export(read_inputs(spark, folder), scratch_path(spark, "matrix-sorted-csv"))
