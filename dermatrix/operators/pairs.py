@@ -88,7 +88,7 @@ def pair_statistics(
         aggs = []
         for b in partners:
             meets = (F.col("a") < F.lit(b)) & F.map_contains_key("m", F.lit(b))
-            vb = F.col("m").getItem(F.lit(b))
+            vb = F.try_element_at(F.col("m"), F.lit(b))
             aggs.append(F.count_if(meets).alias(f"t_{b}"))
             for name, test in tests.items():
                 aggs.append(F.count_if(meets & test(F.col("va"), vb)).alias(f"s_{name}_{b}"))

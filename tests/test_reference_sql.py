@@ -1,0 +1,19 @@
+"""Every job that has a reference SQL statement returns the same rows as it."""
+
+import os
+
+import pytest
+from conftest import assert_same_rows, duckdb_rows, sf_dir
+
+from dermatrix import reference_sql
+from dermatrix.plans import jobs
+
+SCALE = os.environ.get("REFERENCE_SQL_SCALE", "sf0.001")
+
+
+@pytest.mark.parametrize("name", sorted(reference_sql.sql_files()))
+def test_job_matches_reference_sql(spark, name):
+    folder = sf_dir(SCALE)
+    got = getattr(jobs, name)(spark, folder).collect()
+    want = duckdb_rows(reference_sql.load(name), folder)
+    assert_same_rows(got, want)
