@@ -1,0 +1,69 @@
+"""Parquet tables that streaming jobs upsert into.
+
+A table is a folder of Parquet files partitioned by one column. An upsert
+replaces the rows of given keys and rewrites only the partitions those keys
+live in (dynamic partition overwrite), so a micro-batch costs in proportion
+to the partitions it touches, not to the whole table. Rewriting the same
+batch twice gives the same table, which makes replays after a restart safe.
+"""
+
+from __future__ import annotations
+
+import os
+from typing import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from dermatrix.session import ensure_checkpoint_dir
+
+# Upper bound on the partitions one micro-batch may touch; their values are
+# collected to prune the read of the stored table.
+MAX_TOUCHED_PARTITIONS = 100_000
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(jvm_path) and any(
+        not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(jvm_path)
+    )
+
+
+def upsert_partitions(
+    spark: SparkSession,
+    path: str,
+    rows: DataFrame,
+    keys: Sequence[str],
+    partition_col: str,
+    replaced: DataFrame | None = None,
+) -> None:
+    """Replace the stored rows whose keys are in ``replaced`` (default: in ``rows``) by ``rows``.
+
+    ``rows`` and ``replaced`` must carry ``partition_col``; a key never moves
+    between partitions.
+    """
+    ensure_checkpoint_dir(spark)
+    rows = rows.checkpoint(eager=True)
+    replaced = rows.select(*keys, partition_col).distinct() if replaced is None else replaced
+    if table_exists(spark, path):
+        touched = [
+            r[0] for r in replaced.select(partition_col).distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()
+        ]
+        if len(touched) > MAX_TOUCHED_PARTITIONS:
+            raise ValueError(f"one batch touches more than {MAX_TOUCHED_PARTITIONS} partitions")
+        stored = spark.read.parquet(path).where(F.col(partition_col).isin(touched))
+        kept = stored.join(replaced.select(*keys).distinct(), list(keys), "left_anti")
+        merged = kept.unionByName(rows.select(*stored.columns)).checkpoint(eager=True)
+    else:
+        merged = rows
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(path)
+    )
+
+
+def batch_folder(path: str, batch_id: int) -> str:
+    return os.path.join(path, f"batch={batch_id}")

@@ -1,108 +1,19 @@
-from __future__ import annotations
-
-import math
-import os
 import sys
 import tempfile
-from datetime import date, datetime, timezone
-from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parent.parent))
-
-TABLES = ["derms", "evaluations", "clinical_characteristics", "unfit_reasons", "upload_lines"]
-
-
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
-
+sys.path.insert(0, str(Path(__file__).resolve().parent))
 
-def sf_dir(sf: str) -> str:
-    return str(data_root() / sf)
+from helpers import make_spark
 
 
 @pytest.fixture(scope="session")
 def spark():
-    from pyspark.sql import SparkSession
-
-    session = (
-        SparkSession.builder.master("local[*]")
-        .appName("dermatrix-tests")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="dermatrix-test-ckpt-"))
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    yield session
+    yield make_spark()
 
 
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="dermatrix-test-")
-
-
-def normalize(value):
-    """Make Spark rows and DuckDB rows comparable."""
-    if value is None:
-        return None
-    if hasattr(value, "asDict"):
-        return tuple(normalize(v) for v in value)
-    if isinstance(value, dict):
-        return tuple(normalize(v) for v in value.values())
-    if isinstance(value, (list, tuple)):
-        return tuple(normalize(v) for v in value)
-    if isinstance(value, bool):
-        return value
-    if isinstance(value, Decimal):
-        value = float(value)
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "nan"
-        return round(value, 9)
-    if isinstance(value, datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(timezone.utc).replace(tzinfo=None)
-        return value
-    if isinstance(value, date):
-        return value
-    return value
-
-
-def duckdb_rows(sql: str, folder: str) -> list[tuple]:
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchall()
-
-
-def as_multiset(rows) -> list:
-    normed = [normalize(r) for r in rows]
-    return sorted(normed, key=repr)
-
-
-def assert_same_rows(spark_rows, expected_rows):
-    got = as_multiset(spark_rows)
-    want = as_multiset(expected_rows)
-    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    for g, w in zip(got, want):
-        assert _close(g, w), f"row differs:\n got  {g!r}\n want {w!r}"
-
-
-def _close(a, b) -> bool:
-    if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
-    if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
-        return math.isclose(a, float(b), rel_tol=1e-9, abs_tol=1e-9)
-    if isinstance(b, float) and isinstance(a, int) and not isinstance(a, bool):
-        return math.isclose(float(a), b, rel_tol=1e-9, abs_tol=1e-9)
-    return a == b
