@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dermatrix.functions.columns import has_code, is_nep, ratio
+from dermatrix.functions.columns import has_code, ratio
 from dermatrix.operators.characteristics import counted_characteristics, counted_unfit_reasons
 from dermatrix.operators.cleaning import counted_evaluations
 from dermatrix.operators.pairs import pair_statistics, partner_counts_by_value
 
+# SQL text of "x holds a diagnosis code": not null and not exactly 'NEP'.
+CODED = "({x} IS NOT NULL AND NOT ({x} <=> 'NEP'))"
+
 # Registries larger than this are refused as pair members; the derm registry
 # is a fixed, small table.
 MAX_MEMBERS = 100_000
@@ -40,9 +43,9 @@ def diagnosis_agreement_by_derm_pair(evaluations: DataFrame, derms: DataFrame) -
         "diagnosis",
         registry_ids(derms),
         {
-            "bothDiagnosed": lambda a, b: has_code(a) & has_code(b),
-            "agreed": lambda a, b: has_code(a) & has_code(b) & (a == b),
-            "bothNep": lambda a, b: is_nep(a) & is_nep(b),
+            "bothDiagnosed": f"{CODED.format(x='{a}')} AND {CODED.format(x='{b}')}",
+            "agreed": f"{CODED.format(x='{a}')} AND {CODED.format(x='{b}')} AND {{a}} = {{b}}",
+            "bothNep": "{a} <=> 'NEP' AND {b} <=> 'NEP'",
         },
     )
     return stats.select(
@@ -67,7 +70,7 @@ def diagnosis_kappa_by_derm_pair(evaluations: DataFrame, derms: DataFrame) -> Da
     coded = counted_evaluations(evaluations, derms).where(has_code("diagnosis"))
     members = registry_ids(derms)
     observed = pair_statistics(
-        coded, ["imageId"], "dermId", "diagnosis", members, {"agreed": lambda a, b: a == b}
+        coded, ["imageId"], "dermId", "diagnosis", members, {"agreed": "{a} = {b}"}
     )
     by_code = partner_counts_by_value(coded, ["imageId"], "dermId", "diagnosis", members)
     left = by_code.where(F.col("memberA") < F.col("memberB")).select(
@@ -106,7 +109,7 @@ def characteristic_agreement_by_derm_pair(
         "dermId",
         "value",
         registry_ids(derms),
-        {"agreed": lambda a, b: a == b},
+        {"agreed": "{a} = {b}"},
         keep=["attribute"],
     )
     return stats.select(

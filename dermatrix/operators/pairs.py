@@ -20,34 +20,39 @@ means more passes, never a cap.
 from __future__ import annotations
 
 from functools import reduce
-from typing import Callable, Mapping, Sequence
+from typing import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dermatrix.functions.sql_text import map_of, quote
 from dermatrix.session import ensure_checkpoint_dir
 
-PairTest = Callable[[Column, Column], Column]
+# A pair test is SQL text over the placeholders {a} and {b}, the two
+# members' values, such as "{a} = {b}".
+PairTest = str
 
 # Partner indexes per aggregation pass.
 PARTNER_BLOCK = 64
 
 
-def _member_index(members: Sequence[str], col: Column) -> Column:
-    pairs: list[Column] = []
-    for i, m in enumerate(members):
-        pairs += [F.lit(m), F.lit(i)]
-    return F.try_element_at(F.create_map(*pairs), col)
+def _member_index(members: Sequence[str], col: str) -> Column:
+    return F.expr(f"try_element_at({map_of({m: i for i, m in enumerate(members)})}, `{col}`)")
 
 
-def _member_name(members: Sequence[str], index_col: Column) -> Column:
-    return F.try_element_at(F.array(*[F.lit(m) for m in members]), index_col + 1)
+def _member_name(members: Sequence[str], index_col: str) -> Column:
+    names = ", ".join(quote(m) for m in members)
+    return F.expr(f"try_element_at(array({names}), {index_col} + 1)")
+
+
+def _pair_fields(b: int, tests: Mapping[str, PairTest]) -> str:
+    return ", ".join([f"'b', {b}", f"'together', t_{b}"] + [f"'{n}', s_{n}_{b}" for n in tests])
 
 
 def grouped_members(items: DataFrame, group_cols: Sequence[str], member_col: str, value_col: str,
                     members: Sequence[str]) -> DataFrame:
     """Per group: ``m``, a map from member index to value. One row per (group, member) expected."""
-    idx = _member_index(members, F.col(member_col))
+    idx = _member_index(members, member_col)
     rows = items.select(*group_cols, idx.alias("_idx"), F.col(value_col).alias("_value")).where(F.col("_idx").isNotNull())
     return rows.groupBy(*group_cols).agg(
         F.map_from_entries(F.collect_list(F.struct("_idx", "_value"))).alias("m")
@@ -87,28 +92,19 @@ def pair_statistics(
             continue
         aggs = []
         for b in partners:
-            meets = (F.col("a") < F.lit(b)) & F.map_contains_key("m", F.lit(b))
-            vb = F.try_element_at(F.col("m"), F.lit(b))
-            aggs.append(F.count_if(meets).alias(f"t_{b}"))
+            meets = f"a < {b} AND map_contains_key(m, {b})"
+            vb = f"try_element_at(m, {b})"
+            aggs.append(f"count_if({meets}) AS t_{b}")
             for name, test in tests.items():
-                aggs.append(F.count_if(meets & test(F.col("va"), vb)).alias(f"s_{name}_{b}"))
-        per_a = exploded.where(F.col("a") < F.lit(partners[-1])).groupBy(*keep, "a").agg(*aggs)
-        cells = F.array(
-            *[
-                F.struct(
-                    F.lit(b).alias("b"),
-                    F.col(f"t_{b}").alias("together"),
-                    *[F.col(f"s_{name}_{b}").alias(name) for name in tests],
-                )
-                for b in partners
-            ]
-        )
+                aggs.append(f"count_if({meets} AND ({test.format(a='va', b=vb)})) AS s_{name}_{b}")
+        per_a = exploded.where(F.col("a") < F.lit(partners[-1])).groupBy(*keep, "a").agg(*[F.expr(x) for x in aggs])
+        cells = F.expr("array(" + ", ".join(f"named_struct({_pair_fields(b, tests)})" for b in partners) + ")")
         part = per_a.select(*keep, "a", F.explode(cells).alias("p")).where(F.col("p.together") > 0)
         parts.append(
             part.select(
                 *keep,
-                _member_name(members, F.col("a")).alias("memberA"),
-                _member_name(members, F.col("p.b")).alias("memberB"),
+                _member_name(members, "a").alias("memberA"),
+                _member_name(members, "p.b").alias("memberB"),
                 F.col("p.together").alias("together"),
                 *[F.col(f"p.{name}").alias(name) for name in tests],
             )
@@ -137,18 +133,15 @@ def partner_counts_by_value(
     parts = []
     for start in range(0, len(members), PARTNER_BLOCK):
         partners = range(start, min(start + PARTNER_BLOCK, len(members)))
-        aggs = [
-            F.count_if((F.col("a") != F.lit(b)) & F.map_contains_key("m", F.lit(b))).alias(f"g_{b}")
-            for b in partners
-        ]
+        aggs = [F.expr(f"count_if(a != {b} AND map_contains_key(m, {b})) AS g_{b}") for b in partners]
         per = exploded.groupBy("a", "va").agg(*aggs)
-        cells = F.array(*[F.struct(F.lit(b).alias("b"), F.col(f"g_{b}").alias("groups")) for b in partners])
+        cells = F.expr("array(" + ", ".join(f"named_struct('b', {b}, 'groups', g_{b})" for b in partners) + ")")
         part = per.select("a", "va", F.explode(cells).alias("p")).where(F.col("p.groups") > 0)
         parts.append(
             part.select(
-                _member_name(members, F.col("a")).alias("memberA"),
+                _member_name(members, "a").alias("memberA"),
                 F.col("va").alias("value"),
-                _member_name(members, F.col("p.b")).alias("memberB"),
+                _member_name(members, "p.b").alias("memberB"),
                 F.col("p.groups").alias("groups"),
             )
         )
