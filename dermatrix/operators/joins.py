@@ -1,8 +1,15 @@
 """Join helpers.
 
-A side is broadcast only after its row count has been checked against a
-bound; larger sides fall back to a shuffle join, where adaptive execution can
-still split skewed partitions.
+A side is broadcast only after its size is checked:
+
+* ``checked_broadcast`` reads the optimizer's size estimate of the side. For
+  stored tables that is the size of their files, known without running a
+  job; a side whose estimate is above the bound, or unknown, is left to a
+  shuffle join.
+* Sides computed at run time (aggregations, filters of parsed text) carry no
+  reliable estimate and get no hint: adaptive execution measures them once
+  their shuffle stage has run, broadcasts them when they are small, and
+  otherwise splits skewed partitions of the shuffle join.
 """
 
 from __future__ import annotations
@@ -10,16 +17,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that is broadcast to every executor. Registry-sized
-# tables (derms, layouts, per-file flags) sit far below it.
-BROADCAST_MAX_ROWS = 200_000
+# Largest estimated size, in bytes, of a side broadcast to every executor.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Count at most max_rows + 1 rows of df and tell whether it fits the bound."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of df, or None when it is not available."""
+    try:
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        return int(size if isinstance(size, int) else size.toString())
+    except Exception:
+        return None
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """df with a broadcast hint if it holds at most max_rows rows, else df unchanged."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+def fits_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    size = estimated_bytes(df)
+    return size is not None and size <= max_bytes
+
+
+def checked_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """df with a broadcast hint if its estimated size is within max_bytes, else df unchanged."""
+    return F.broadcast(df) if fits_broadcast(df, max_bytes) else df
