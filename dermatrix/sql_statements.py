@@ -1,4 +1,4 @@
-"""Reference SQL kept beside the jobs it states.
+"""SQL statement kept beside the jobs it states.
 
 Some jobs carry a ``<name>.sql`` file next to their module: a plain SQL
 statement of what the job returns, over views named after the stored tables.
@@ -13,7 +13,7 @@ _ROOT = Path(__file__).resolve().parent
 
 
 def sql_files() -> dict[str, Path]:
-    """Every reference statement in the package, by job name."""
+    """Every SQL statement in the package, by job name."""
     return {p.stem: p for p in sorted(_ROOT.rglob("*.sql"))}
 
 

@@ -151,7 +151,7 @@ def run_matrix_long(spark: SparkSession, source: str, derms: DataFrame, clinical
 
     Per micro-batch: the highest id per (imageId, dermId) of the batch is
     compared with the stored evaluation of that key; keys whose evaluation
-    changes get their long rows rebuilt from the reference tables and are
+    changes get their long rows rebuilt from the lookup tables and are
     upserted, rewriting only the storage buckets they fall in. A repeated
     or older row changes nothing, so replaying a batch is harmless.
     """
