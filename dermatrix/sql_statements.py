@@ -1,4 +1,4 @@
-"""SQL statement kept beside the jobs it states.
+"""SQL statements kept beside the jobs they state.
 
 Some jobs carry a ``<name>.sql`` file next to their module: a plain SQL
 statement of what the job returns, over views named after the stored tables.

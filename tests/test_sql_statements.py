@@ -1,4 +1,4 @@
-"""Every job that has a SQL statement statement returns the same rows as it."""
+"""Every job that has a SQL statement of its result returns the same rows as it."""
 
 import os
 
