@@ -57,7 +57,7 @@ def _await(query) -> None:
 
 
 def run_evaluation_dedup(spark: SparkSession, source: str, output: str, checkpoint: str,
-                         watermark_delay: str | None = None) -> DataFrame:
+                         watermark_delay: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Append each evaluation id once to a Parquet table.
 
     Without a watermark the state keeps every id ever seen, which is exact
@@ -66,7 +66,7 @@ def run_evaluation_dedup(spark: SparkSession, source: str, output: str, checkpoi
     once loadedAt falls behind the watermark; use it when the source
     delivers in loadedAt order within that delay.
     """
-    stream = read_stream(spark, source, EVALUATION_ROW)
+    stream = read_stream(spark, source, EVALUATION_ROW, files_per_batch)
     if watermark_delay:
         deduped = stream.withWatermark("loadedAt", watermark_delay).dropDuplicates(["id", "loadedAt"])
     else:
@@ -88,13 +88,14 @@ def _hourly(rows: DataFrame) -> DataFrame:
     )
 
 
-def run_hourly_counts(spark: SparkSession, source: str, output: str, checkpoint: str) -> DataFrame:
+def run_hourly_counts(spark: SparkSession, source: str, output: str, checkpoint: str,
+                      files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Evaluations and 'NEP's per (dermId, hour of createdAt), updated in place as late rows arrive.
 
     Copies are dropped by id first. Each micro-batch's changed hours are
     upserted into a table partitioned by day, rewriting only those days.
     """
-    stream = read_stream(spark, source, EVALUATION_ROW).where(F.col("createdAt").isNotNull())
+    stream = read_stream(spark, source, EVALUATION_ROW, files_per_batch).where(F.col("createdAt").isNotNull())
     counts = _hourly(stream.dropDuplicates(["id"]))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -113,7 +114,7 @@ def run_hourly_counts(spark: SparkSession, source: str, output: str, checkpoint:
 
 
 def run_hourly_counts_watermark(spark: SparkSession, source: str, output: str, checkpoint: str,
-                                lateness: str = "1 day") -> DataFrame:
+                                lateness: str = "1 day", files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Hourly counts per derm that are final once the watermark passes the hour.
 
     Rows whose createdAt is older than the watermark (the latest createdAt
@@ -121,7 +122,7 @@ def run_hourly_counts_watermark(spark: SparkSession, source: str, output: str, c
     after it closes; the state holds only open hours and recent ids.
     """
     stream = (
-        read_stream(spark, source, EVALUATION_ROW)
+        read_stream(spark, source, EVALUATION_ROW, files_per_batch)
         .where(F.col("createdAt").isNotNull())
         .withWatermark("createdAt", lateness)
         .dropDuplicatesWithinWatermark(["id"])
@@ -146,7 +147,8 @@ MATRIX_BUCKETS = 64
 
 
 def run_matrix_long(spark: SparkSession, source: str, derms: DataFrame, clinical_characteristics: DataFrame,
-                    unfit_reasons: DataFrame, output: str, checkpoint: str) -> DataFrame:
+                    unfit_reasons: DataFrame, output: str, checkpoint: str,
+                    files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Keep the long-form matrix current as evaluation batches arrive.
 
     Per micro-batch: the highest id per (imageId, dermId) of the batch is
@@ -190,7 +192,7 @@ def run_matrix_long(spark: SparkSession, source: str, derms: DataFrame, clinical
                           replaced=best.select("imageId", "dermId", bucket))
 
     query = (
-        read_stream(spark, source, EVALUATION_ROW)
+        read_stream(spark, source, EVALUATION_ROW, files_per_batch)
         .writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(upsert)
         .trigger(availableNow=True)
@@ -200,7 +202,8 @@ def run_matrix_long(spark: SparkSession, source: str, derms: DataFrame, clinical
     return spark.read.parquet(output).select(*columns)
 
 
-def run_upload_ingest(spark: SparkSession, source: str, output: str, checkpoint: str) -> DataFrame:
+def run_upload_ingest(spark: SparkSession, source: str, output: str, checkpoint: str,
+                      files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Ingest uploaded files as they arrive: accepted rows per kind, rejected files listed.
 
     All lines of a file arrive in the same delivery, so each micro-batch
@@ -226,7 +229,7 @@ def run_upload_ingest(spark: SparkSession, source: str, output: str, checkpoint:
             )
 
     query = (
-        read_stream(spark, source, UPLOAD_LINE)
+        read_stream(spark, source, UPLOAD_LINE, files_per_batch)
         .writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(ingest)
         .trigger(availableNow=True)
