@@ -45,11 +45,14 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "derma
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder the cluster names in spark.checkpoint.dir.
 
-    Only when the setting is missing (a local run) is a fresh scratch folder
-    created and recorded in the session.
+    Only a local session without the setting gets a fresh scratch folder; on
+    a cluster a machine-local folder would not survive the loss of an
+    executor, so the setting is required there.
     """
     current = spark.conf.get(CHECKPOINT_KEY, None)
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_KEY} to a shared folder (for example on HDFS or object storage)")
         current = tempfile.mkdtemp(prefix="dermatrix-ckpt-")
         spark.conf.set(CHECKPOINT_KEY, current)
     if spark.sparkContext.getCheckpointDir() is None:
