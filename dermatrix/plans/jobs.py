@@ -8,9 +8,8 @@ that write place their output under the session's checkpoint folder.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from dermatrix.operators import (
     activity,
@@ -20,19 +19,18 @@ from dermatrix.operators import (
     characteristics,
     cleaning,
     matrix,
+    model,
     quality,
     registry,
     reliability,
-    model,
 )
+from dermatrix.functions.columns import is_diagnosed, is_nep
 from dermatrix.operators.attributes import characteristic_rows, unfit_reason_rows
 from dermatrix.plans import exports
 from dermatrix.schemas import EVALUATION
 from dermatrix.session import scratch_path
 from dermatrix.sources import uploads
 from dermatrix.sources.tables import read_inputs, read_table
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # The platform's characteristic and unfit-reason vocabularies, lower-cased:
 # the attributes of the fixed matrix layout.
@@ -45,9 +43,6 @@ KNOWN_UNFIT_REASONS = (
     "wrong_body_site", "low_resolution",
 )
 
-# Day refreshed by the daily job when none is given.
-DEFAULT_REFRESH_DAY = dt.date(2026, 6, 15)
-
 
 def _ev(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "evaluations")
@@ -90,6 +85,8 @@ def matrix_fixed_layout(spark: SparkSession, folder: str) -> DataFrame:
     """The matrix over every registered derm and the platform's full attribute vocabulary."""
     inputs = read_inputs(spark, folder)
     derm_rows = inputs.derms.select("id", "name").limit(agreement.MAX_MEMBERS + 1).collect()
+    if len(derm_rows) > agreement.MAX_MEMBERS:
+        raise ValueError(f"more than {agreement.MAX_MEMBERS} derms; use image_matrix_long instead")
     layout = matrix.fixed_layout(
         [(r["id"], r["name"]) for r in derm_rows], KNOWN_CHARACTERISTICS, KNOWN_UNFIT_REASONS
     )
@@ -130,14 +127,10 @@ def evaluations_conformed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unfit_evaluations(spark: SparkSession, folder: str) -> DataFrame:
-    from dermatrix.functions.columns import is_nep
-
     return _ev(spark, folder).where(is_nep("diagnosis"))
 
 
 def diagnosed_evaluations(spark: SparkSession, folder: str) -> DataFrame:
-    from dermatrix.functions.columns import is_diagnosed
-
     return _ev(spark, folder).where(is_diagnosed("diagnosis"))
 
 

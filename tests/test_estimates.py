@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from helpers import sf_dir
 
-from dermatrix.operators import approx, model, reliability
+from dermatrix.operators import approx, reliability
 from dermatrix.operators.cleaning import derm_names, distinct_evaluations
 from dermatrix.sources.tables import read_inputs
 from dermatrix.plans import jobs
