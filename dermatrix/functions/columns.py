@@ -6,6 +6,8 @@ code generation on the executors.
 
 from __future__ import annotations
 
+import calendar
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,3 +50,20 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 def needs_quoting(name: Column) -> Column:
     """True when a text holds anything but ASCII letters, digits and underscore."""
     return F.coalesce(name.rlike("[^A-Za-z0-9_]"), F.lit(False))
+
+
+def utc_day(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col) / F.lit(86_400)).cast("int"))
+
+
+def utc_hour(ts: Column | str) -> Column:
+    """A timestamp truncated to its UTC hour, whatever the session time zone."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_seconds(F.floor(F.unix_seconds(col) / F.lit(3_600)) * F.lit(3_600))
+
+
+def utc_instant(year: int, month: int, day: int) -> Column:
+    """Midnight UTC of a calendar date as a timestamp literal."""
+    return F.timestamp_seconds(F.lit(calendar.timegm((year, month, day, 0, 0, 0))))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dermatrix.functions.columns import has_code, is_nep, ratio
+from dermatrix.functions.columns import has_code, is_nep, ratio, utc_day
 from dermatrix.operators.cleaning import (
     counted_evaluations,
     derm_names,
@@ -25,7 +25,7 @@ from dermatrix.session import ensure_checkpoint_dir
 def derm_daily_workload(evaluations: DataFrame, derms: DataFrame) -> DataFrame:
     """Per (dermId, UTC day of createdAt): evaluations, images, nep."""
     ev = known_derm_evaluations(distinct_evaluations(evaluations), derms).where(F.col("createdAt").isNotNull())
-    return ev.groupBy("dermId", F.to_date("createdAt").alias("day")).agg(
+    return ev.groupBy("dermId", utc_day("createdAt").alias("day")).agg(
         F.count(F.lit(1)).alias("evaluations"),
         F.countDistinct("imageId").alias("images"),
         F.count_if(is_nep("diagnosis")).alias("nep"),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dermatrix.functions.columns import is_nep
+from dermatrix.functions.columns import is_nep, utc_day, utc_hour
 from dermatrix.operators.attributes import attach_attributes, attribute_values
 from dermatrix.operators.cleaning import derm_names
 from dermatrix.sources import uploads
@@ -83,7 +83,7 @@ def run_evaluation_dedup(spark: SparkSession, source: str, output: str, checkpoi
 
 
 def _hourly(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("dermId", F.date_trunc("hour", "createdAt").alias("hour")).agg(
+    return rows.groupBy("dermId", utc_hour("createdAt").alias("hour")).agg(
         F.count(F.lit(1)).alias("evaluations"), F.count_if(is_nep("diagnosis")).alias("nep")
     )
 
@@ -99,7 +99,7 @@ def run_hourly_counts(spark: SparkSession, source: str, output: str, checkpoint:
     counts = _hourly(stream.dropDuplicates(["id"]))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("day", F.to_date("hour"))
+        rows = batch.withColumn("day", utc_day("hour"))
         upsert_partitions(batch.sparkSession, output, rows, ["dermId", "hour"], "day")
 
     query = (
