@@ -93,14 +93,15 @@ def run_hourly_counts(spark: SparkSession, source: str, output: str, checkpoint:
     """Evaluations and 'NEP's per (dermId, hour of createdAt), updated in place as late rows arrive.
 
     Copies are dropped by id first. Each micro-batch's changed hours are
-    upserted into a table partitioned by day, rewriting only those days.
+    upserted into a table partitioned by UTC month, rewriting only the
+    months it touches (a month holds at most derms x 744 rows).
     """
     stream = read_stream(spark, source, EVALUATION_ROW, files_per_batch).where(F.col("createdAt").isNotNull())
     counts = _hourly(stream.dropDuplicates(["id"]))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("day", utc_day("hour"))
-        upsert_partitions(batch.sparkSession, output, rows, ["dermId", "hour"], "day")
+        rows = batch.withColumn("month", F.trunc(utc_day("hour"), "month"))
+        upsert_partitions(batch.sparkSession, output, rows, ["dermId", "hour"], "month")
 
     query = (
         counts.writeStream.outputMode("update")
