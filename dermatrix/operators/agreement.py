@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dermatrix.functions.columns import has_code, ratio
 from dermatrix.operators.characteristics import counted_characteristics, counted_unfit_reasons
 from dermatrix.operators.cleaning import counted_evaluations
-from dermatrix.operators.pairs import pair_statistics, partner_counts_by_value
+from dermatrix.operators.pairs import checkpointed_members, pair_statistics, partner_counts_by_value
 
 # SQL text of "x holds a diagnosis code": not null and not exactly 'NEP'.
 CODED = "({x} IS NOT NULL AND NOT ({x} <=> 'NEP'))"
@@ -69,10 +69,11 @@ def diagnosis_kappa_by_derm_pair(evaluations: DataFrame, derms: DataFrame) -> Da
     """
     coded = counted_evaluations(evaluations, derms).where(has_code("diagnosis"))
     members = registry_ids(derms)
+    grouped = checkpointed_members(coded, ["imageId"], "dermId", "diagnosis", members) if len(set(members)) > 1 else None
     observed = pair_statistics(
-        coded, ["imageId"], "dermId", "diagnosis", members, {"agreed": "{a} = {b}"}
+        coded, ["imageId"], "dermId", "diagnosis", members, {"agreed": "{a} = {b}"}, grouped=grouped
     )
-    by_code = partner_counts_by_value(coded, ["imageId"], "dermId", "diagnosis", members)
+    by_code = partner_counts_by_value(coded, ["imageId"], "dermId", "diagnosis", members, grouped=grouped)
     left = by_code.where(F.col("memberA") < F.col("memberB")).select(
         F.col("memberA").alias("dermA"), F.col("memberB").alias("dermB"), "value", F.col("groups").alias("nA")
     )

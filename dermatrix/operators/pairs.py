@@ -59,6 +59,14 @@ def grouped_members(items: DataFrame, group_cols: Sequence[str], member_col: str
     )
 
 
+def checkpointed_members(items: DataFrame, group_cols: Sequence[str], member_col: str, value_col: str,
+                         members: Sequence[str]) -> DataFrame:
+    """grouped_members over the sorted member list, checkpointed for the passes that read it."""
+    grouped = grouped_members(items, group_cols, member_col, value_col, sorted(set(members)))
+    ensure_checkpoint_dir(grouped.sparkSession)
+    return grouped.checkpoint(eager=True)
+
+
 def pair_statistics(
     items: DataFrame,
     group_cols: Sequence[str],
@@ -67,6 +75,7 @@ def pair_statistics(
     members: Sequence[str],
     tests: Mapping[str, PairTest],
     keep: Sequence[str] = (),
+    grouped: DataFrame | None = None,
 ) -> DataFrame:
     """Counts over unordered member pairs (memberA sorts first) that meet in a group.
 
@@ -118,6 +127,7 @@ def partner_counts_by_value(
     member_col: str,
     value_col: str,
     members: Sequence[str],
+    grouped: DataFrame | None = None,
 ) -> DataFrame:
     """For each member A, value c and other member B: groups where A has value c and B is present.
 
@@ -126,9 +136,8 @@ def partner_counts_by_value(
     members = sorted(set(members))
     if len(members) < 2:
         return items.sparkSession.createDataFrame([], "memberA string, value string, memberB string, groups long")
-    grouped = grouped_members(items, group_cols, member_col, value_col, members)
-    ensure_checkpoint_dir(grouped.sparkSession)
-    grouped = grouped.checkpoint(eager=True)
+    if grouped is None:
+        grouped = checkpointed_members(items, group_cols, member_col, value_col, members)
     exploded = grouped.select(F.explode("m").alias("a", "va"), "m")
     parts = []
     for start in range(0, len(members), PARTNER_BLOCK):
