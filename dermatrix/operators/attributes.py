@@ -40,10 +40,15 @@ def attribute_values(clinical_characteristics: DataFrame, unfit_reasons: DataFra
 
     A characteristic is true if any of its rows says true, else false if any
     says false, else null: exactly ``max`` over booleans, which skips nulls.
-    A reason is always true. Partial aggregation drops repeats map-side.
+    A reason is always true. Rows are hash-partitioned by evaluationId first
+    (repeats are rare, so a map-side combine would save little): the
+    aggregation and a following join on the evaluation id then reuse that
+    one shuffle.
     """
     rows = characteristic_rows(clinical_characteristics).unionByName(unfit_reason_rows(unfit_reasons))
-    return rows.groupBy("evaluationId", "kind", "attribute").agg(F.max("value").alias("value"))
+    return rows.repartition("evaluationId").groupBy("evaluationId", "kind", "attribute").agg(
+        F.max("value").alias("value")
+    )
 
 
 def branch_kind(diagnosis: str = "diagnosis"):
@@ -54,8 +59,9 @@ def branch_kind(diagnosis: str = "diagnosis"):
 def attach_attributes(evaluations: DataFrame, attributes: DataFrame, how: str = "left") -> DataFrame:
     """Join evaluations (with id and diagnosis) to their attributes on the right branch.
 
-    The equi-key is the evaluation id alone, so both sides shuffle on one
-    long column; the branch test rides along as a join condition.
+    Both equalities, the evaluation id and the branch kind, become join keys.
+    The matrix itself joins on the id alone and tests the branch afterwards
+    (see ``matrix.evaluation_rows``), which keeps the id partitioning.
     """
     attrs = attributes.withColumnRenamed("kind", "_kind")
     cond = (F.col("id") == F.col("evaluationId")) & (F.col("_kind") == branch_kind())
