@@ -6,37 +6,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dermatrix.functions.columns import has_code, is_nep, ratio
-from dermatrix.operators.attributes import (
-    attach_attributes,
-    characteristic_rows,
-    unfit_reason_rows,
-)
+from dermatrix.operators.attributes import characteristic_rows, unfit_reason_rows
 from dermatrix.operators.cleaning import counted_evaluations
 
 
 def _resolved(rows: DataFrame) -> DataFrame:
-    """One value per (evaluationId, kind, attribute): max over booleans, nulls skipped."""
-    return rows.groupBy("evaluationId", "kind", "attribute").agg(F.max("value").alias("value"))
+    """One value per (evaluationId, attribute): max over booleans, nulls skipped.
+
+    Partitioned by evaluationId first, so the join on the evaluation id that
+    follows reuses this shuffle.
+    """
+    return rows.repartition("evaluationId").groupBy("evaluationId", "attribute").agg(F.max("value").alias("value"))
 
 
 def counted_characteristics(evaluations: DataFrame, derms: DataFrame, clinical_characteristics: DataFrame) -> DataFrame:
     """Counted diagnosed evaluations with each resolved characteristic.
 
     Columns: imageId, dermId, derm, id, diagnosis, attribute, value. Only
-    evaluations carrying the attribute appear.
+    evaluations carrying the attribute appear. Both sides are restricted to
+    the characteristic branch before the join, which is on the id alone.
     """
-    counted = counted_evaluations(evaluations, derms)
+    counted = counted_evaluations(evaluations, derms).where(~is_nep("diagnosis"))
     attrs = _resolved(characteristic_rows(clinical_characteristics))
-    return attach_attributes(counted, attrs, "inner").select(
+    return counted.join(attrs, counted["id"] == attrs["evaluationId"], "inner").select(
         "imageId", "dermId", "derm", "id", "diagnosis", "attribute", "value"
     )
 
 
 def counted_unfit_reasons(evaluations: DataFrame, derms: DataFrame, unfit_reasons: DataFrame) -> DataFrame:
     """Counted 'NEP' evaluations with each distinct lower-cased reason."""
-    counted = counted_evaluations(evaluations, derms)
+    counted = counted_evaluations(evaluations, derms).where(is_nep("diagnosis"))
     attrs = _resolved(unfit_reason_rows(unfit_reasons))
-    return attach_attributes(counted, attrs, "inner").select("imageId", "dermId", "derm", "id", "attribute")
+    return counted.join(attrs, counted["id"] == attrs["evaluationId"], "inner").select(
+        "imageId", "dermId", "derm", "id", "attribute"
+    )
 
 
 def _mark_counts():
