@@ -62,11 +62,16 @@ def assert_not_null(inputs: Inputs) -> None:
 
 
 def orphan_child_rows(inputs: Inputs) -> DataFrame:
-    """Child rows whose evaluationId matches no evaluation: kind, evaluationId, rows."""
+    """Child rows whose evaluationId matches no evaluation: kind, evaluationId, rows.
+
+    Child rows are partitioned by evaluationId once; the count and the
+    anti-join against the evaluation ids both reuse that partitioning.
+    """
     ids = inputs.evaluations.select(F.col("id").alias("evaluationId")).distinct()
     children = (
         inputs.clinical_characteristics.select("evaluationId", F.lit(CHARACTERISTIC_KIND).alias("kind"))
         .unionByName(inputs.unfit_reasons.select("evaluationId", F.lit(UNFIT_REASON_KIND).alias("kind")))
+        .repartition("evaluationId")
         .groupBy("kind", "evaluationId")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
@@ -81,6 +86,7 @@ def misplaced_child_rows(inputs: Inputs) -> DataFrame:
     children = (
         characteristic_rows(inputs.clinical_characteristics)
         .unionByName(unfit_reason_rows(inputs.unfit_reasons))
+        .repartition("evaluationId")
         .groupBy("kind", "evaluationId", "attribute")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
