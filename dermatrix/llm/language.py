@@ -19,7 +19,7 @@ PIECE_CHARS = 1 << 20
 UNKNOWN = "und"
 
 
-def _pieces(texts: list[str | None]) -> Iterator[tuple[list[int], list[str]]]:
+def text_pieces(texts: list[str | None]) -> Iterator[tuple[list[int], list[str]]]:
     """Runs of texts of bounded total length, with the row of each; a longer text is cut into several pieces."""
     rows, held, size = [], [], 0
     for row, text in enumerate(texts):
@@ -53,7 +53,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: dict[str, np.ndarray] = {}
     for batch in batches:
         labels = batch.column(0).to_pylist()
-        for rows, pieces in _pieces(batch.column(1).to_pylist()):
+        for rows, pieces in text_pieces(batch.column(1).to_pylist()):
             lengths = [len(p) for p in pieces]
             names, owner = np.unique([labels[r] for r in rows], return_inverse=True)
             owner = np.repeat(owner, lengths)
@@ -79,7 +79,7 @@ class LanguageModel:
     def scores(self, texts: list[str | None]) -> np.ndarray:
         """The log-likelihood of each text in each language."""
         out = np.tile(self.prior, (len(texts), 1))
-        for rows, pieces in _pieces(texts):
+        for rows, pieces in text_pieces(texts):
             starts = np.append(0, np.cumsum([len(p) for p in pieces])[:-1])
             for found in _buckets(pieces):
                 for k, weights in enumerate(self.weights):

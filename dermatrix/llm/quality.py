@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dermatrix.llm import words
 
@@ -127,8 +128,8 @@ def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *arrays], names=[*batch.schema.names[:-1], *(n for n, _ in _COLUMNS)])
 
 
-def judge_quality(docs: DataFrame, carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """Measures and verdict for each row of docs, with the columns named in carry.
+def judge_quality(docs: DataFrame, *carry: str) -> DataFrame:
+    """Measures and verdict for each row of docs, with the columns named in carry (text may be one).
 
     Words are runs of characters outside space and U+0009 to U+000D. base_failed
     holds for fewer than 10 words, or over 20% of the words inside repeated
@@ -137,4 +138,4 @@ def judge_quality(docs: DataFrame, carry: tuple[str, ...] = ("doc_id",)) -> Data
     words and fails. Repeated rows are judged one by one; other columns are ignored.
     """
     schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in carry)
-    return docs.select(*carry, "text").mapInArrow(_judge, f"{schema}, {VERDICT_SCHEMA}")
+    return docs.select(*carry, F.col("text").alias("judged_text")).mapInArrow(_judge, f"{schema}, {VERDICT_SCHEMA}")

@@ -8,10 +8,16 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dermatrix.llm.chat import conversation_digests, format_conversations
 from dermatrix.llm.decontamination import mark_leaks
 from dermatrix.llm.language import fit_language_model, identify_language
+from dermatrix.llm.line_dedup import dedup_lines
 from dermatrix.llm.near_duplicates import near_duplicates
+from dermatrix.llm.packing import pack_documents
 from dermatrix.llm.quality import judge_quality
+from dermatrix.llm.sharding import assign_shards
+from dermatrix.llm.token_counts import section_tokens
+from dermatrix.llm.toxicity import learn_lexicon, score_toxicity
 from dermatrix.sources.tables import read_table
 
 _ROOT = str(Path(__file__).resolve().parents[2])
@@ -45,7 +51,7 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures and verdict of every document."""
-    return judge_quality(corpus_table(spark, folder, "documents"))
+    return judge_quality(corpus_table(spark, folder, "documents"), "doc_id")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,3 +59,44 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     docs = corpus_table(spark, folder, "documents").select("doc_id", "text")
     marked = mark_leaks(spark, docs, corpus_table(spark, folder, "benchmark"))
     return marked.select("doc_id", F.inline("leaks")).withColumn("containment", F.col("shared") / F.col("item_shingles"))
+
+
+def tokenizer_file(name: str) -> str:
+    """A public vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score of every document, learnt from four fifths of the labels; the rest is held out."""
+    docs = corpus_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = corpus_table(spark, folder, "labels").select("doc_id", "toxic").filter(~held_out)
+    lexicon = learn_lexicon(docs, labels)
+    found = score_toxicity(spark, docs, lexicon, "doc_id")
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "n_terms")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document, at most 64 MiB of text each."""
+    return assign_shards(spark, corpus_table(spark, folder, "documents"))
+
+
+def line_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens in every line of every document."""
+    return section_tokens(corpus_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens, dealt into training sequences of at most 2048 tokens."""
+    return pack_documents(corpus_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), with_ids=False)
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Checksums of every conversation, read back from its rendered form."""
+    return conversation_digests(format_conversations(conversations))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier line of the corpus at a similarity of 0.8."""
+    docs = corpus_table(spark, folder, "documents").select("doc_id", "text")
+    return dedup_lines(spark, docs)
