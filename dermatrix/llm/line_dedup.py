@@ -8,7 +8,7 @@ verified on full word sets.
 
 Most repeats are settled before that join, so that a line with many variants
 doesn't meet all of them: equal sets form a class with one first line, and a line
-that agrees with others in a few MinHash values is first verified against the
+that shares two of its rarest words with others is first verified against the
 earliest of those.
 """
 
@@ -23,14 +23,15 @@ from pyspark.sql import functions as F
 
 from dermatrix.llm import words
 from dermatrix.llm.scratch import stored
+from dermatrix.operators.joins import checked_broadcast
 
 PERCENT = 80
 MIN_WORDS = 5
-HUB_KEYS = 4
+HUB_WORDS = 5  # rarest words of a line whose neighbours in rarity it may share with an earlier line
 COUNT_BITS = 20
 MARK_BITS = 26
 
-_LINES = "doc_id long, line int, n int, digest long, hubs array<long>, prefix array<int>"
+_LINES = "doc_id long, line int, n int, digest long, prefix array<int>"
 _PLACE = ("doc_id", "line")
 
 
@@ -71,7 +72,7 @@ def word_ranks(texts: DataFrame) -> np.ndarray:
     size will do, however many words there are.
     """
     counts = texts.select("text").mapInArrow(_count_words, "counts binary")
-    for parts in (64, 4):
+    for parts in (32, 2):
         counts = counts.repartition(parts).mapInArrow(_add_counts, "counts binary")
     total = sum(np.frombuffer(bytes(r["counts"]), dtype=np.float32).astype(np.float64) for r in counts.collect())
     return np.minimum(255, 8 * np.log2(1 + total)).astype(np.uint8)
@@ -96,8 +97,6 @@ def _describe(shared, percent: int, min_words: int):
                 token = key & np.uint64(0xFFFFFFFF)
                 mixed = words.mix(token + np.uint64(1 << 40))
                 digest = words.mix(np.add.reduceat(mixed, first))[long]
-                least = [np.minimum.reduceat(words.mix(token + np.uint64(k << 33)), first)[long] for k in range(1, 2 * HUB_KEYS + 1)]
-                hubs = np.stack([words.mix(a * np.uint64(3) + b + np.uint64(k)) for k, (a, b) in enumerate(zip(least[::2], least[1::2]))], axis=1)
                 rows, numbers = where[:, line[first[long]]]
                 first, n = first[long], n[long]
                 size = n - (percent * n + 99) // 100 + 1
@@ -109,10 +108,9 @@ def _describe(shared, percent: int, min_words: int):
                         pa.array(numbers.astype(np.int32)),
                         pa.array(n.astype(np.int32)),
                         pa.array(digest.view(np.int64)),
-                        pa.ListArray.from_arrays(pa.array(np.arange(0, hubs.size + 1, HUB_KEYS, dtype=np.int32)), pa.array(hubs.ravel().view(np.int64))),
                         pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(token[at].astype(np.uint32).view(np.int32))),
                     ],
-                    names=["doc_id", "line", "n", "digest", "hubs", "prefix"],
+                    names=["doc_id", "line", "n", "digest", "prefix"],
                 )
 
     return run
@@ -189,12 +187,13 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, percent: int = PERCENT,
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null and text is not null")
     ranks = spark.sparkContext.broadcast(word_ranks(source))
     lines = stored(spark, source.mapInArrow(_describe(ranks, percent, min_words), _LINES), "lines")
-    first = lines.groupBy("digest").agg(F.min(F.struct(*_PLACE, "n", "hubs", "prefix")).alias("first"))
+    first = lines.groupBy("digest").agg(F.min(F.struct(*_PLACE, "n", "prefix")).alias("first"))
     first = stored(spark, first.select("digest", "first.*"), "line-classes")
     firsts = first.select("digest", F.struct(*_PLACE).alias("first"))
     copies = lines.select(*_PLACE, "digest").join(firsts, "digest").filter(F.struct(*_PLACE) != F.col("first")).select(*_PLACE)
 
-    keyed = first.select(F.struct(*_PLACE).alias("place"), F.explode("hubs").alias("hub"))
+    pair = F.transform(F.sequence(F.lit(1), F.least(F.size("prefix"), F.lit(HUB_WORDS)) - 1), lambda k: F.xxhash64(F.slice("prefix", k, 2)))
+    keyed = first.filter(F.size("prefix") > 1).select(F.struct(*_PLACE).alias("place"), F.explode(pair).alias("hub"))
     hubs = stored(spark, keyed.groupBy("hub").agg(F.min("place").alias("other"), F.max("place").alias("last")).filter("other < last"), "line-hubs")
     ties = keyed.join(hubs.select("hub", "other"), "hub").filter("place <> other").select("place.*", "other").distinct()
     variants = stored(spark, _verified(spark, source, ties, percent), "line-variants")
@@ -224,5 +223,6 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, percent: int = PERCENT, mi
     """
     docs = docs.drop("removed_lines")
     gone = repeated_lines(spark, docs, percent, min_words).groupBy(F.col("doc_id").alias("gone_id")).agg(F.collect_set("line").alias("removed_lines"))
+    gone = checked_broadcast(stored(spark, gone, "removed-lines"))  # while it is small, texts need no shuffle
     joined = docs.join(gone, docs["doc_id"] == gone["gone_id"], "left").select(*[docs[c] for c in docs.columns], "removed_lines")
     return joined.mapInArrow(_without, joined.schema)
