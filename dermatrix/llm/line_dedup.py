@@ -173,7 +173,14 @@ def _prefix_pairs(lines: DataFrame, percent: int) -> DataFrame:
     earlier = (F.col("b.doc_id") < F.col("a.doc_id")) | ((F.col("b.doc_id") == F.col("a.doc_id")) & (F.col("b.line") < F.col("a.line")))
     near = (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * room >= percent * (n + m))
     met = a.join(b, (F.col("a.word") == F.col("b.word")) & near & earlier)
-    return met.select("a.doc_id", "a.line", F.struct("b.doc_id", "b.line").alias("other")).distinct()
+    met = met.select(F.struct("a.doc_id", "a.line").alias("place"), F.struct("b.doc_id", "b.line").alias("other")).distinct()
+    # words that the prefixes don't share lie behind the end of one of them
+    sides = lines.select(F.struct(*_PLACE).alias("place"), "n", "prefix")
+    others = sides.select(F.col("place").alias("other"), F.col("n").alias("m"), F.col("prefix").alias("other_prefix"))
+    behind = F.greatest(F.col("n") - F.size("prefix"), F.col("m") - F.size("other_prefix"))
+    shared = F.size(F.array_intersect("prefix", "other_prefix")) + behind
+    enough = (100 + percent) * shared >= percent * (F.col("n") + F.col("m"))
+    return met.join(sides, "place").join(others, "other").filter(enough).select("place.*", "other")
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame, percent: int = PERCENT, min_words: int = MIN_WORDS) -> DataFrame:
@@ -198,7 +205,7 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, percent: int = PERCENT,
     ties = keyed.join(hubs.select("hub", "other"), "hub").filter("place <> other").select("place.*", "other").distinct()
     variants = stored(spark, _verified(spark, source, ties, percent), "line-variants")
 
-    left = first.join(variants, [*_PLACE], "left_anti")
+    left = stored(spark, first.join(variants, [*_PLACE], "left_anti").select(*_PLACE, "n", "prefix"), "distinct-lines")
     similar = _verified(spark, source, _prefix_pairs(left, percent), percent)
     return copies.unionByName(variants).unionByName(similar)
 
