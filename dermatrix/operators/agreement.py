@@ -13,23 +13,15 @@ from dermatrix.operators.pairs import checkpointed_members, pair_statistics, par
 # SQL text of "x holds a diagnosis code": not null and not exactly 'NEP'.
 CODED = "({x} IS NOT NULL AND NOT ({x} <=> 'NEP'))"
 
-# Registries larger than this are refused as pair members; the derm registry
-# is a fixed, small table.
-MAX_MEMBERS = 100_000
-
 
 def registry_ids(derms: DataFrame) -> list[str]:
     """All derm ids, the members of derm-pair statistics."""
-    rows = derms.select("id").where(F.col("id").isNotNull()).distinct().limit(MAX_MEMBERS + 1).collect()
-    if len(rows) > MAX_MEMBERS:
-        raise ValueError(f"more than {MAX_MEMBERS} derms")
+    rows = derms.select("id").where(F.col("id").isNotNull()).distinct().collect()
     return [r["id"] for r in rows]
 
 
 def distinct_values(df: DataFrame, col: str) -> list[str]:
-    rows = df.select(col).where(F.col(col).isNotNull()).distinct().limit(MAX_MEMBERS + 1).collect()
-    if len(rows) > MAX_MEMBERS:
-        raise ValueError(f"more than {MAX_MEMBERS} distinct {col} values")
+    rows = df.select(col).where(F.col(col).isNotNull()).distinct().collect()
     return [r[col] for r in rows]
 
 

@@ -14,6 +14,7 @@ A side is broadcast only after its size is checked:
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ def estimated_bytes(df: DataFrame) -> int | None:
     try:
         size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
         return int(size if isinstance(size, int) else size.toString())
-    except Exception:
+    except Py4JError:
         return None
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,12 +52,13 @@ def diagnosis_model(evaluations: DataFrame, derms: DataFrame, clinical_character
 
 
 def diagnosis_predictions(evaluations: DataFrame, derms: DataFrame, clinical_characteristics: DataFrame) -> DataFrame:
-    """Every labelled evaluation with its predicted code: id, diagnosis, predicted, split."""
+    """Every labelled evaluation with its predicted code: id, diagnosis, predicted, probability, split."""
     fitted, table = diagnosis_model(evaluations, derms, clinical_characteristics)
     labels = fitted.stages[0].labels
     scored = fitted.transform(table)
     to_code = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-    return to_code.transform(scored).select("id", "diagnosis", "predicted", "split")
+    probability = F.array_max(vector_to_array("probability")).alias("probability")
+    return to_code.transform(scored).select("id", "diagnosis", "predicted", probability, "split")
 
 
 def diagnosis_model_report(evaluations: DataFrame, derms: DataFrame, clinical_characteristics: DataFrame) -> DataFrame:

@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 from dermatrix.functions.columns import needs_quoting
 
-# A registry with more problems than this is reported only in part by the
-# exception message; the full list is derm_registry_check's result.
-_MAX_REPORTED = 20
-
 
 class RegistryError(ValueError):
     """The derm registry cannot name matrix columns unambiguously."""
@@ -45,7 +41,7 @@ def derm_registry_check(derms: DataFrame) -> DataFrame:
 
 def assert_registry_usable(derms: DataFrame) -> None:
     """Raise RegistryError when derm_registry_check finds a problem."""
-    problems = derm_registry_check(derms).limit(_MAX_REPORTED).collect()
+    problems = derm_registry_check(derms).collect()
     if problems:
         listed = ", ".join(f"{r['problem']}={r['value']!r} ({r['rows']} rows)" for r in problems)
         raise RegistryError(f"derm registry cannot name matrix columns: {listed}")

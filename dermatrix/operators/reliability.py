@@ -67,6 +67,7 @@ def rater_reliability(
 
     previous: dict[str, float] = {}
     iteration = 0
+    converged = False
     accuracy = None
     for iteration in range(1, max_iterations + 1):
         accuracy = _checkpoint(
@@ -95,10 +96,11 @@ def rater_reliability(
         current = {r["dermId"]: r["reliability"] for r in accuracy.collect()}
         delta = max((abs(v - previous.get(k, math.inf)) for k, v in current.items()), default=0.0)
         previous = current
-        if delta < tolerance:
+        converged = delta < tolerance
+        if converged:
             break
 
     best = posterior.groupBy("imageId").agg(F.max(F.struct("p", F.col("diagnosis"))).alias("best"))
     image_table = best.select("imageId", F.col("best.diagnosis").alias("diagnosis"), F.col("best.p").alias("probability"))
-    derm_table = accuracy.withColumn("iterations", F.lit(iteration))
-    return Reliability(derm_table.select("dermId", "evaluations", "reliability", "iterations"), image_table)
+    derm_table = accuracy.withColumn("iterations", F.lit(iteration)).withColumn("converged", F.lit(converged))
+    return Reliability(derm_table.select("dermId", "evaluations", "reliability", "iterations", "converged"), image_table)

@@ -9,6 +9,7 @@ that write place their output under the session's checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dermatrix.operators import (
@@ -84,9 +85,7 @@ def observed_columns(spark: SparkSession, folder: str) -> DataFrame:
 def matrix_fixed_layout(spark: SparkSession, folder: str) -> DataFrame:
     """The matrix over every registered derm and the platform's full attribute vocabulary."""
     inputs = read_inputs(spark, folder)
-    derm_rows = inputs.derms.select("id", "name").limit(agreement.MAX_MEMBERS + 1).collect()
-    if len(derm_rows) > agreement.MAX_MEMBERS:
-        raise ValueError(f"more than {agreement.MAX_MEMBERS} derms; use image_matrix_long instead")
+    derm_rows = inputs.derms.select("id", "name").collect()
     layout = matrix.fixed_layout(
         [(r["id"], r["name"]) for r in derm_rows], KNOWN_CHARACTERISTICS, KNOWN_UNFIT_REASONS
     )
@@ -153,7 +152,10 @@ def derm_name_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def not_null_check(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.not_null_check(read_inputs(spark, folder))
+    """Null counts of the declared non-null columns; fails the run if any holds a null."""
+    inputs = read_inputs(spark, folder)
+    quality.assert_not_null(inputs)
+    return quality.not_null_check(inputs)
 
 
 def orphan_child_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -281,11 +283,14 @@ def approx_top_diagnoses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rater_reliability_em(spark: SparkSession, folder: str) -> DataFrame:
-    return reliability.rater_reliability(_ev(spark, folder), _derms(spark, folder)).derms
+    """Each derm's reliability (kind derm) and each image's latent diagnosis (kind image)."""
+    found = reliability.rater_reliability(_ev(spark, folder), _derms(spark, folder))
+    derms = found.derms.withColumn("kind", F.lit("derm"))
+    return derms.unionByName(found.images.withColumn("kind", F.lit("image")), allowMissingColumns=True)
 
 
 def diagnosis_from_characteristics_model(spark: SparkSession, folder: str) -> DataFrame:
-    return model.diagnosis_model_report(_ev(spark, folder), _derms(spark, folder), _cc(spark, folder))
+    return model.diagnosis_predictions(_ev(spark, folder), _derms(spark, folder), _cc(spark, folder))
 
 
 # Uploaded CSV files.
@@ -295,7 +300,10 @@ def upload_file_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_upload_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return uploads.rejected_upload_lines(_lines(spark, folder))
+    """Write the malformed lines to a quarantine table of their own and return what was written."""
+    path = scratch_path(spark, "rejected-upload-lines")
+    uploads.rejected_upload_lines(_lines(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def ingest_evaluations_csv(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,7 +49,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     a cluster a machine-local folder would not survive the loss of an
     executor, so the setting is required there.
     """
-    current = spark.conf.get(CHECKPOINT_KEY, None)
+    current = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not current:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_KEY} to a shared folder (for example on HDFS or object storage)")

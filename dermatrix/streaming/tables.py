@@ -17,10 +17,6 @@ from pyspark.sql import functions as F
 
 from dermatrix.session import ensure_checkpoint_dir
 
-# Upper bound on the partitions one micro-batch may touch; their values are
-# collected to prune the read of the stored table.
-MAX_TOUCHED_PARTITIONS = 100_000
-
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -48,10 +44,8 @@ def upsert_partitions(
     replaced = rows.select(*keys, partition_col).distinct() if replaced is None else replaced
     if table_exists(spark, path):
         touched = [
-            r[0] for r in replaced.select(partition_col).distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()
+            r[0] for r in replaced.select(partition_col).distinct().collect()
         ]
-        if len(touched) > MAX_TOUCHED_PARTITIONS:
-            raise ValueError(f"one batch touches more than {MAX_TOUCHED_PARTITIONS} partitions")
         stored = spark.read.parquet(path).where(F.col(partition_col).isin(touched))
         kept = stored.join(replaced.select(*keys).distinct(), list(keys), "left_anti")
         merged = kept.unionByName(rows.select(*stored.columns)).checkpoint(eager=True)

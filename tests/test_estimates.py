@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from helpers import sf_dir
 
-from dermatrix.operators import approx, reliability
+from dermatrix.operators import approx, model, reliability
 from dermatrix.operators.cleaning import derm_names, distinct_evaluations
 from dermatrix.sources.tables import read_inputs
 from dermatrix.plans import jobs
@@ -65,11 +65,17 @@ def test_top_diagnoses_are_exact(spark, data):
     assert [(r.diagnosis, r.evaluations) for r in rows] == [(c.diagnosis, c["count"]) for c in counts]
 
 
-def test_model_beats_majority_guess_on_held_out(spark):
-    report = {r.split: r for r in jobs.diagnosis_from_characteristics_model(spark, sf_dir(SCALE)).collect()}
-    assert set(report) == {"train", "test"}
-    assert report["test"].evaluations > 0
-    assert report["test"].accuracy >= report["test"].baselineAccuracy
+def test_model_learns_diagnoses_from_marks(spark):
+    # Made-up evaluations: the one characteristic marked present tells the diagnosis.
+    signs = {"A10.0": "Scales", "B20.0": "Papule", "C30.0": "Nodule"}
+    rows = [(i, i, list(signs)[i % 3], "derm-1", None, None) for i in range(600)]
+    marks = [(i, name, name == signs[code]) for i, _, code, *_ in rows for name in signs.values()]
+    ev = spark.createDataFrame(rows, "id long, imageId long, diagnosis string, dermId string, createdAt timestamp, loadedAt timestamp")
+    derms = spark.createDataFrame([("derm-1", "D1")], "id string, name string")
+    cc = spark.createDataFrame(marks, "evaluationId long, name string, selected boolean")
+    report = {r.split: r for r in model.diagnosis_model_report(ev, derms, cc).collect()}
+    assert report["test"].accuracy > report["test"].baselineAccuracy + 0.5
+    assert all(0 < r.probability <= 1 for r in model.diagnosis_predictions(ev, derms, cc).collect())
 
 
 def test_reliability_ranks_a_random_rater_last(spark):
