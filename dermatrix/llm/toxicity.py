@@ -27,6 +27,8 @@ MIN_CONTEXTS = 6  # different words before a term in abusive texts, at least
 MIN_SHARE = 0.02  # and at least so many for each abusive text
 MAX_TERMS = 20_000
 
+CERTAIN = 0.99  # precision from which one hit is enough
+UNCERTAIN = 0.25  # weight of a hit of other terms, which clean texts hold by chance: it takes three
 MISSPELT = 0.45  # weights of a hit, relative to a plain one
 QUOTED = 0.3
 REPORTED = 0.6
@@ -91,7 +93,7 @@ class TermAutomaton:
 
     def __init__(self, lexicon: dict[str, tuple[bool, float]]):
         self.terms = sorted(lexicon)
-        self.precision = np.array([lexicon[t][1] for t in self.terms])
+        self.weight = np.array([p if p >= CERTAIN else UNCERTAIN for _, p in (lexicon[t] for t in self.terms)])
         letters = sorted({c for t in self.terms for c in t})
         self.classes = np.full(0x110000, len(letters) + 1, dtype=np.uint16)  # 0 ends a word, the last class is any other letter
         self.classes[[c for c in range(0x10000) if not chr(c).isalnum()]] = 0
@@ -202,7 +204,7 @@ def score_toxicity(spark: SparkSession, docs: DataFrame, lexicon: dict[str, tupl
                 for at, term, edits in zip(*automaton.hits(text)):
                     row = rows[int(np.searchsorted(begins, at, side="right")) - 1]
                     weight = context_weight(text, int(at)) * (MISSPELT if edits else 1.0)
-                    innocent[row] *= 1 - automaton.precision[term] * weight
+                    innocent[row] *= 1 - automaton.weight[term] * weight
                     n_terms[row] += 1
             names = [*batch.schema.names[:-1], "score", "n_terms"]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(1 - innocent), pa.array(n_terms)], names=names)
