@@ -17,7 +17,7 @@ from dermatrix.llm.packing import pack_documents
 from dermatrix.llm.quality import judge_quality
 from dermatrix.llm.sharding import assign_shards
 from dermatrix.llm.token_counts import section_tokens
-from dermatrix.llm.toxicity import learn_lexicon, score_toxicity
+from dermatrix.llm.toxicity import learn_density, learn_lexicon, score_toxicity
 from dermatrix.sources.tables import read_table
 
 _ROOT = str(Path(__file__).resolve().parents[2])
@@ -72,7 +72,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = corpus_table(spark, folder, "labels").select("doc_id", "toxic").filter(~held_out)
     lexicon = learn_lexicon(docs, labels)
-    found = score_toxicity(spark, docs, lexicon, "doc_id")
+    found = score_toxicity(spark, docs, lexicon, "doc_id", density=learn_density(spark, docs, labels, lexicon))
     return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "n_terms")
 
 

@@ -5,13 +5,15 @@ intersected with Levenshtein automata, which gives one deterministic table that
 recognises every term and its misspellings; numpy runs all words of a batch
 through it at once, and most words leave after two or three letters. Each hit is
 then weighed by the words around it: terms that are quoted or reported count
-less than terms thrown at somebody.
+less than terms thrown at somebody. Terms that clean texts hold too, by chance,
+count by how densely a text holds them.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +29,7 @@ MIN_CONTEXTS = 6  # different words before a term in abusive texts, at least
 MIN_SHARE = 0.02  # and at least so many for each abusive text
 MAX_TERMS = 20_000
 
-CERTAIN = 0.99  # precision from which one hit is enough
-UNCERTAIN = 0.25  # weight of a hit of other terms, which clean texts hold by chance: it takes three
+CERTAIN = 0.998  # precision from which one hit is enough; the other terms are doubtful
 MISSPELT = 0.45  # weights of a hit, relative to a plain one
 QUOTED = 0.3
 REPORTED = 0.6
@@ -40,6 +41,24 @@ REPORTING = re.compile(
 _SPLIT = r"[^\p{L}\p{N}]+"
 
 
+class Density(NamedTuple):
+    """Doubtful hits per word in the abusive and the clean texts that hold any, and the odds of the former."""
+
+    abusive: float
+    clean: float
+    odds: float
+
+
+def _drawn(labels: DataFrame, max_texts: int) -> tuple[DataFrame, int, int]:
+    """labels of about max_texts texts of either kind, chosen by a hash of doc_id, and how many abusive and clean ones that is."""
+    labels = labels.select("doc_id", "toxic").filter("toxic in (0, 1)")
+    sizes = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
+    bad, good = sizes.get(1, 0), sizes.get(0, 0)
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
+    share = F.when(F.col("toxic") == 1, max_texts / max(bad, 1)).otherwise(max_texts / max(good, 1))
+    return F.broadcast(labels.filter(draw < share)), min(max_texts, bad), min(max_texts, good)
+
+
 def learn_lexicon(docs: DataFrame, labels: DataFrame, max_texts: int = 3000) -> dict[str, tuple[bool, float]]:
     """Abusive terms from docs(doc_id, text) and labels(doc_id, toxic): whether each is a whole word, and its precision.
 
@@ -47,14 +66,10 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_texts: int = 3000) ->
     word counts once for each different word before it, so copies of a text add
     nothing. A stem is kept in place of its words if many different words continue it.
     """
-    labels = labels.select("doc_id", "toxic").filter("toxic in (0, 1)")
-    sizes = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
-    if not sizes.get(1) or not sizes.get(0):
+    drawn, n_bad, n_good = _drawn(labels, max_texts)
+    if not n_bad or not n_good:
         return {}
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
-    share = F.when(F.col("toxic") == 1, max_texts / sizes[1]).when(F.col("toxic") == 0, max_texts / sizes[0])
     found = F.split(F.lower("text"), _SPLIT)
-    drawn = F.broadcast(labels.filter(draw < share))  # about 2 * max_texts ids
     texts = docs.select("doc_id", "text").join(drawn, "doc_id").select("toxic", F.array_compact(found).alias("words"))
     pairs = F.arrays_zip(F.array_prepend("words", F.lit("")).alias("before"), F.col("words").alias("word"))
     pairs = texts.select("toxic", F.inline(pairs)).filter(F.length("word").between(MIN_STEM, 40)).distinct()
@@ -63,17 +78,16 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_texts: int = 3000) ->
     whole = (F.length("word") == F.col("n")).cast("int")
     stems = words.select("word", "bad", "good", cut.alias("n")).groupBy(F.expr("left(word, n)").alias("stem"))
     stems = stems.agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"), F.sum(whole * F.col("bad")).alias("whole_bad"), F.sum(whole * F.col("good")).alias("whole_good"))
-    n_bad, n_good = min(max_texts, sizes[1]), min(max_texts, sizes[0])
 
-    def precision(bad: Column, good: Column) -> Column:
-        return bad / n_bad / (bad / n_bad + (good + 0.5) / n_good)
+    def precision(bad: Column, good: Column, unseen: float = 0.5) -> Column:
+        return bad / n_bad / (bad / n_bad + (good + unseen) / n_good)
 
     # a term is a stem if the longer words alone would make it one
     more_bad, more_good = F.col("bad") - F.col("whole_bad"), F.col("good") - F.col("whole_good")
     is_stem = (more_bad >= 0.1 * F.col("bad")) & (precision(more_bad, more_good) >= MIN_PRECISION)
     bad, good = F.when(is_stem, F.col("bad")).otherwise(F.col("whole_bad")), F.when(is_stem, F.col("good")).otherwise(F.col("whole_good"))
-    stems = stems.select("stem", is_stem.alias("is_stem"), bad.alias("bad"), precision(bad, good).alias("precision"))
-    chosen = stems.filter((F.col("bad") >= max(MIN_CONTEXTS, MIN_SHARE * n_bad)) & (F.col("precision") >= MIN_PRECISION))
+    stems = stems.select("stem", is_stem.alias("is_stem"), bad.alias("bad"), precision(bad, good).alias("sure"), precision(bad, good, 0).alias("precision"))
+    chosen = stems.filter((F.col("bad") >= max(MIN_CONTEXTS, MIN_SHARE * n_bad)) & (F.col("sure") >= MIN_PRECISION))
     rows = {r["stem"]: r for r in chosen.orderBy(F.desc("bad"), "stem").limit(MAX_TERMS).collect()}
     lexicon: dict[str, tuple[bool, float]] = {}
     longer: dict[str, str] = {}  # the continuation that holds nearly all of a stem
@@ -93,7 +107,7 @@ class TermAutomaton:
 
     def __init__(self, lexicon: dict[str, tuple[bool, float]]):
         self.terms = sorted(lexicon)
-        self.weight = np.array([p if p >= CERTAIN else UNCERTAIN for _, p in (lexicon[t] for t in self.terms)])
+        self.precision = np.array([lexicon[t][1] for t in self.terms])
         letters = sorted({c for t in self.terms for c in t})
         self.classes = np.full(0x110000, len(letters) + 1, dtype=np.uint16)  # 0 ends a word, the last class is any other letter
         self.classes[[c for c in range(0x10000) if not chr(c).isalnum()]] = 0
@@ -156,8 +170,8 @@ class TermAutomaton:
         self.term = np.array([ends[k][1] if ends[k] else -1 for k in range(len(numbers))])
         self.edits = np.array([ends[k][0] if ends[k] else 0 for k in range(len(numbers))])
 
-    def hits(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Where the words start that are terms, which terms, and with how many edits. text is in lower case."""
+    def hits(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Where the words start that are terms, which terms, with how many edits, and where all words start. text is in lower case."""
         letters = self.classes[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)]
         letters = np.append(letters, 0)
         starts = np.flatnonzero((letters > 0) & (np.append(0, letters[:-1]) == 0))
@@ -173,7 +187,7 @@ class TermAutomaton:
             at, state, place = at[alive] + 1, state[alive], place[alive]
         where = np.concatenate([p for p, _ in ended]) if ended else np.zeros(0, np.int64)
         states = np.concatenate([s for _, s in ended]) if ended else np.zeros(0, np.int64)
-        return where, self.term[states], self.edits[states]
+        return where, self.term[states], self.edits[states], starts
 
 
 def context_weight(text: str, at: int) -> float:
@@ -186,29 +200,63 @@ def context_weight(text: str, at: int) -> float:
     return REPORTED if REPORTING.search(before[-WINDOW_CHARS:]) else 1.0
 
 
-def score_toxicity(spark: SparkSession, docs: DataFrame, lexicon: dict[str, tuple[bool, float]], *carry: str | Column) -> DataFrame:
-    """carry columns, score (0 to 1) and n_terms (hits) for each row of docs, from its whole text.
-
-    The score is the chance that at least one hit is abuse, taking hits as
-    independent. Null or empty texts, and all texts under an empty lexicon, score 0.
-    """
+def _count_hits(spark: SparkSession, docs: DataFrame, lexicon: dict[str, tuple[bool, float]], *carry: str | Column) -> DataFrame:
+    """carry columns and, from each whole text, innocent (the chance that no certain hit is abuse), doubtful (the weight of
+    the other hits), n_words and n_terms (all hits)."""
     shared = spark.sparkContext.broadcast(TermAutomaton(lexicon))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = shared.value
         for batch in batches:
-            innocent, n_terms = np.ones(batch.num_rows), np.zeros(batch.num_rows, dtype=np.int64)
+            innocent, doubtful = np.ones(batch.num_rows), np.zeros(batch.num_rows)
+            n_words, n_terms = np.zeros(batch.num_rows, dtype=np.int64), np.zeros(batch.num_rows, dtype=np.int64)
             for rows, pieces in text_pieces(batch.column(batch.num_columns - 1).to_pylist()):
                 text = "\n".join(pieces)
                 begins = np.cumsum([0] + [len(p) + 1 for p in pieces])
-                for at, term, edits in zip(*automaton.hits(text)):
+                *found, starts = automaton.hits(text)
+                np.add.at(n_words, rows, np.diff(np.searchsorted(starts, begins)))
+                for at, term, edits in zip(*found):
                     row = rows[int(np.searchsorted(begins, at, side="right")) - 1]
                     weight = context_weight(text, int(at)) * (MISSPELT if edits else 1.0)
-                    innocent[row] *= 1 - automaton.weight[term] * weight
+                    if automaton.precision[term] >= CERTAIN:
+                        innocent[row] *= 1 - automaton.precision[term] * weight
+                    else:
+                        doubtful[row] += weight
                     n_terms[row] += 1
-            names = [*batch.schema.names[:-1], "score", "n_terms"]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(1 - innocent), pa.array(n_terms)], names=names)
+            results = {"innocent": innocent, "doubtful": doubtful, "n_words": n_words, "n_terms": n_terms}
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *map(pa.array, results.values())], names=[*batch.schema.names[:-1], *results])
 
     rows = docs.select(*carry, "text")
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
-    return rows.mapInArrow(run, f"{schema}, score double, n_terms long")
+    schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rows.schema.fields[:-1])
+    return rows.mapInArrow(run, f"{schema}innocent double, doubtful double, n_words long, n_terms long")
+
+
+def learn_density(spark: SparkSession, docs: DataFrame, labels: DataFrame, lexicon: dict[str, tuple[bool, float]], max_texts: int = 3000) -> Density | None:
+    """How densely the texts that learn_lexicon draws hold doubtful terms; None if that doesn't tell abusive from clean ones."""
+    drawn, _, _ = _drawn(labels, max_texts)
+    held = _count_hits(spark, docs.select("doc_id", "text").join(drawn, "doc_id"), lexicon, "toxic").filter("doubtful > 0")
+    sums = {r["toxic"]: r for r in held.groupBy("toxic").agg(F.count("*").alias("n"), F.sum("doubtful").alias("hits"), F.sum("n_words").alias("words")).collect()}
+    if 0 not in sums or 1 not in sums:
+        return None
+    density = Density(sums[1]["hits"] / sums[1]["words"], sums[0]["hits"] / sums[0]["words"], sums[1]["n"] / sums[0]["n"])
+    return density if density.abusive > density.clean else None
+
+
+def score_toxicity(
+    spark: SparkSession, docs: DataFrame, lexicon: dict[str, tuple[bool, float]], *carry: str | Column, density: Density | None = None
+) -> DataFrame:
+    """carry columns, score (0 to 1) and n_terms (hits) for each row of docs, from its whole text.
+
+    The score is the chance that at least one certain hit is abuse, taking hits
+    as independent, or that the text holds doubtful terms as densely as abusive
+    texts do, taking their number as Poisson distributed. Without a density
+    doubtful terms don't count. Null or empty texts, and all texts under an empty
+    lexicon, score 0.
+    """
+    dense = F.lit(0.0)
+    if density:
+        evidence = F.col("doubtful") * float(np.log(density.abusive / density.clean)) - F.col("n_words") * (density.abusive - density.clean)
+        dense = F.when(F.col("doubtful") > 0, 1 / (1 + F.exp(-evidence) / density.odds)).otherwise(0.0)
+    found = _count_hits(spark, docs, lexicon, *carry)
+    kept = [c for c in found.columns if c not in ("innocent", "doubtful", "n_words", "n_terms")]
+    return found.select(*kept, (1 - F.col("innocent") * (1 - dense)).alias("score"), "n_terms")

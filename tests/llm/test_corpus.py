@@ -22,7 +22,7 @@ from dermatrix.llm.packing import cuts, pack_documents
 from dermatrix.llm.quality import judge_quality
 from dermatrix.llm.sharding import assign_shards
 from dermatrix.llm.token_counts import count_by_section, section_tokens
-from dermatrix.llm.toxicity import TermAutomaton, context_weight, learn_lexicon, score_toxicity
+from dermatrix.llm.toxicity import TermAutomaton, context_weight, learn_density, learn_lexicon, score_toxicity
 
 FOLD = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 VOCABULARY = [f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in ("l", "n", "rt", "s")]
@@ -186,6 +186,26 @@ def test_toxic_terms(spark, frame):
     assert learn_lexicon(docs, frame([], "doc_id long, toxic int")) == {}
 
 
+def test_doubtful_terms_count_by_density(spark, frame):
+    """The abusive term is made up. Long clean texts hold it once, abusive texts of the same length often."""
+    rng = random.Random(9)
+    rows, labels = [], []
+    for i in range(300):
+        toxic = i % 3 == 0
+        parts = sentence(rng, 300).split()
+        for _ in range(8 if toxic else i % 20 == 1):
+            parts.insert(rng.randrange(len(parts)), "zorgblat")
+        rows.append((i, " ".join(parts)))
+        labels.append((i, int(toxic)))
+    docs, learnt = frame(rows, "doc_id long, text string"), frame(labels[:200], "doc_id long, toxic int")
+    lexicon = learn_lexicon(docs, learnt)
+    density = learn_density(spark, docs, learnt, lexicon)
+    got = {r.doc_id: r.score for r in score_toxicity(spark, docs, lexicon, "doc_id", density=density).collect()}
+    assert lexicon["zorgblat"][1] < 0.998 and density.abusive > 4 * density.clean
+    assert all((got[i] >= 0.5) == bool(toxic) for i, toxic in labels)
+    assert all(r.score == 0 for r in score_toxicity(spark, docs, lexicon, "doc_id").collect())
+
+
 def test_automaton_matches_edit_distance():
     terms = {"grumble": (True, 1.0), "tidy": (True, 1.0)}
     automaton = TermAutomaton(terms)
