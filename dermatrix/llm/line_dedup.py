@@ -3,8 +3,10 @@
 An exact set-similarity join. A line is the set of its words. Words are ordered
 by rarity over the whole corpus; if two lines are similar enough, the rarest few
 words of each, their prefixes, share a word. Lines that meet in a prefix word
-must also pass a length filter and a positional filter, and what is left is
-verified on full word sets.
+must also pass a length filter, a positional filter and a signature filter, and
+what is left is verified on full word sets. The signature is the parity of a
+line's words in each of 64 buckets: two lines differ in at least as many words
+as their signatures differ in bits.
 
 Most repeats are settled before that join, so that a line with many variants
 doesn't meet all of them: equal sets form a class with one first line, and a line
@@ -18,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dermatrix.llm import words
@@ -31,7 +33,7 @@ HUB_WORDS = 5  # rarest words of a line whose neighbours in rarity it may share
 COUNT_BITS = 20
 MARK_BITS = 26
 
-_LINES = "doc_id long, line int, n int, digest long, prefix array<int>"
+_LINES = "doc_id long, line int, n int, signature long, digest long, prefix array<int>"
 _PLACE = ("doc_id", "line")
 
 
@@ -97,6 +99,7 @@ def _describe(shared, percent: int, min_words: int):
                 token = key & np.uint64(0xFFFFFFFF)
                 mixed = words.mix(token + np.uint64(1 << 40))
                 digest = words.mix(np.add.reduceat(mixed, first))[long]
+                signature = np.bitwise_xor.reduceat(np.uint64(1) << (mixed >> np.uint64(58)), first)[long]
                 rows, numbers = where[:, line[first[long]]]
                 first, n = first[long], n[long]
                 size = n - (percent * n + 99) // 100 + 1
@@ -107,10 +110,11 @@ def _describe(shared, percent: int, min_words: int):
                         batch.column(0).take(pa.array(rows)),
                         pa.array(numbers.astype(np.int32)),
                         pa.array(n.astype(np.int32)),
+                        pa.array(signature.view(np.int64)),
                         pa.array(digest.view(np.int64)),
                         pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(token[at].astype(np.uint32).view(np.int32))),
                     ],
-                    names=["doc_id", "line", "n", "digest", "prefix"],
+                    names=["doc_id", "line", "n", "signature", "digest", "prefix"],
                 )
 
     return run
@@ -163,24 +167,24 @@ def _verified(spark: SparkSession, source: DataFrame, pairs: DataFrame, percent:
     return both.filter(100 * shared >= percent * (F.size("words") + F.size("other_words") - shared)).select(*_PLACE).distinct()
 
 
+def _may_match(a: str, b: str, percent: int) -> Column:
+    """Whether the lengths and signatures of two lines allow the wanted similarity."""
+    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
+    differ = F.bit_count(F.col(f"{a}.signature").bitwiseXOR(F.col(f"{b}.signature")))
+    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * differ <= (100 - percent) * (n + m))
+
+
 def _prefix_pairs(lines: DataFrame, percent: int) -> DataFrame:
-    """Lines and earlier lines that share a prefix word and pass the length and positional filters."""
-    index = lines.select(*_PLACE, "n", F.posexplode("prefix").alias("at", "word"))
+    """Lines and earlier lines that share a prefix word and pass the length, positional and signature filters."""
+    index = lines.select(*_PLACE, "n", "signature", F.posexplode("prefix").alias("at", "word"))
     a, b = index.alias("a"), index.alias("b")
     n, m = F.col("a.n"), F.col("b.n")
     # shared words number at most those from here on; similar lines share percent / (100 + percent) of n + m
     room = F.least(n - F.col("a.at"), m - F.col("b.at"))
     earlier = (F.col("b.doc_id") < F.col("a.doc_id")) | ((F.col("b.doc_id") == F.col("a.doc_id")) & (F.col("b.line") < F.col("a.line")))
-    near = (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * room >= percent * (n + m))
+    near = _may_match("a", "b", percent) & ((100 + percent) * room >= percent * (n + m))
     met = a.join(b, (F.col("a.word") == F.col("b.word")) & near & earlier)
-    met = met.select(F.struct("a.doc_id", "a.line").alias("place"), F.struct("b.doc_id", "b.line").alias("other")).distinct()
-    # words that the prefixes don't share lie behind the end of one of them
-    sides = lines.select(F.struct(*_PLACE).alias("place"), "n", "prefix")
-    others = sides.select(F.col("place").alias("other"), F.col("n").alias("m"), F.col("prefix").alias("other_prefix"))
-    behind = F.greatest(F.col("n") - F.size("prefix"), F.col("m") - F.size("other_prefix"))
-    shared = F.size(F.array_intersect("prefix", "other_prefix")) + behind
-    enough = (100 + percent) * shared >= percent * (F.col("n") + F.col("m"))
-    return met.join(sides, "place").join(others, "other").filter(enough).select("place.*", "other")
+    return met.select("a.doc_id", "a.line", F.struct("b.doc_id", "b.line").alias("other")).distinct()
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame, percent: int = PERCENT, min_words: int = MIN_WORDS) -> DataFrame:
@@ -194,18 +198,19 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, percent: int = PERCENT,
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null and text is not null")
     ranks = spark.sparkContext.broadcast(word_ranks(source))
     lines = stored(spark, source.mapInArrow(_describe(ranks, percent, min_words), _LINES), "lines")
-    first = lines.groupBy("digest").agg(F.min(F.struct(*_PLACE, "n", "prefix")).alias("first"))
+    first = lines.groupBy("digest").agg(F.min(F.struct(*_PLACE, "n", "signature", "prefix")).alias("first"))
     first = stored(spark, first.select("digest", "first.*"), "line-classes")
     firsts = first.select("digest", F.struct(*_PLACE).alias("first"))
     copies = lines.select(*_PLACE, "digest").join(firsts, "digest").filter(F.struct(*_PLACE) != F.col("first")).select(*_PLACE)
 
     pair = F.transform(F.sequence(F.lit(1), F.least(F.size("prefix"), F.lit(HUB_WORDS)) - 1), lambda k: F.xxhash64(F.slice("prefix", k, 2)))
-    keyed = first.filter(F.size("prefix") > 1).select(F.struct(*_PLACE).alias("place"), F.explode(pair).alias("hub"))
+    keyed = first.filter(F.size("prefix") > 1).select(F.struct(*_PLACE, "n", "signature").alias("place"), F.explode(pair).alias("hub"))
     hubs = stored(spark, keyed.groupBy("hub").agg(F.min("place").alias("other"), F.max("place").alias("last")).filter("other < last"), "line-hubs")
-    ties = keyed.join(hubs.select("hub", "other"), "hub").filter("place <> other").select("place.*", "other").distinct()
+    ties = keyed.join(hubs.select("hub", "other"), "hub").filter((F.col("place") != F.col("other")) & _may_match("place", "other", percent))
+    ties = ties.select("place.doc_id", "place.line", F.struct("other.doc_id", "other.line").alias("other")).distinct()
     variants = stored(spark, _verified(spark, source, ties, percent), "line-variants")
 
-    left = stored(spark, first.join(variants, [*_PLACE], "left_anti").select(*_PLACE, "n", "prefix"), "distinct-lines")
+    left = stored(spark, first.join(variants, [*_PLACE], "left_anti").select(*_PLACE, "n", "signature", "prefix"), "distinct-lines")
     similar = _verified(spark, source, _prefix_pairs(left, percent), percent)
     return copies.unionByName(variants).unionByName(similar)
 
