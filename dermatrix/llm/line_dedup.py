@@ -6,7 +6,8 @@ words of each, their prefixes, share a word. Lines that meet in a prefix word
 must also pass a length filter, a positional filter and a signature filter, and
 what is left is verified on full word sets. The signature is the parity of a
 line's words in each of 64 buckets: two lines differ in at least as many words
-as their signatures differ in bits.
+as their signatures differ in bits. Lines of more than 64 words also have a wide
+signature with about as many buckets as words, compared before verification.
 
 Most repeats are settled before that join, so that a line with many variants
 doesn't meet all of them: equal sets form a class with one first line, and a line
@@ -33,7 +34,7 @@ HUB_WORDS = 5  # rarest words of a line whose neighbours in rarity it may share
 COUNT_BITS = 20
 MARK_BITS = 26
 
-_LINES = "doc_id long, line int, n int, signature long, digest long, prefix array<int>"
+_LINES = "doc_id long, line int, n int, signature long, digest long, prefix array<int>, wide array<long>"
 _PLACE = ("doc_id", "line")
 
 
@@ -80,6 +81,22 @@ def word_ranks(texts: DataFrame) -> np.ndarray:
     return np.minimum(255, 8 * np.log2(1 + total)).astype(np.uint8)
 
 
+def _wide_signatures(mixed: np.ndarray, first: np.ndarray, n: np.ndarray) -> pa.ListArray:
+    """For lines of more than 64 words, the parity of their words in n to 2n buckets, a power of two; else nothing.
+
+    first and n tell where each line's words start in mixed, and how many they are.
+    """
+    size = np.where(n > 64, 2 ** np.ceil(np.log2(n / 64)), 0).astype(np.int64)  # in 64-bit parts
+    ends = np.append(0, np.cumsum(size))
+    big = np.flatnonzero(size)
+    begins = np.append(0, np.cumsum(n[big]))
+    at = np.arange(begins[-1]) + np.repeat(first[big] - begins[:-1], n[big])
+    bucket = mixed[at] & (np.repeat(size[big], n[big]).astype(np.uint64) * np.uint64(64) - np.uint64(1))
+    counts = np.bincount(bucket.astype(np.int64) + np.repeat(ends[big] * 64, n[big]), minlength=int(ends[-1]) * 64)
+    parity = np.packbits((counts & 1).astype(np.uint8), bitorder="little").view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(parity))
+
+
 def _describe(shared, percent: int, min_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = shared.value
@@ -113,8 +130,9 @@ def _describe(shared, percent: int, min_words: int):
                         pa.array(signature.view(np.int64)),
                         pa.array(digest.view(np.int64)),
                         pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(token[at].astype(np.uint32).view(np.int32))),
+                        _wide_signatures(mixed, first, n),
                     ],
-                    names=["doc_id", "line", "n", "signature", "digest", "prefix"],
+                    names=["doc_id", "line", "n", "signature", "digest", "prefix", "wide"],
                 )
 
     return run
@@ -146,12 +164,35 @@ def _word_sets(shared):
     return run
 
 
-def _verified(spark: SparkSession, source: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+def _folded(wide: str, parts: Column) -> Column:
+    """A wide signature at parts 64-bit parts, that is, at its own length or half of it."""
+    half = F.zip_with(F.slice(wide, 1, parts), F.slice(wide, parts + 1, parts), lambda x, y: x.bitwiseXOR(y))
+    return F.when(F.size(wide) > parts, half).otherwise(F.col(wide))
+
+
+def _wide_may_match(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+    """pairs without those of long lines whose wide signatures rule out the wanted similarity.
+
+    Pairs with a short line, or whose signatures are more than one doubling apart,
+    stay for the exact check.
+    """
+    long = lines.filter(F.size("wide") > 0)
+    mine = long.select(*_PLACE, "n", "wide")
+    theirs = long.select(F.struct(*_PLACE).alias("other"), F.col("n").alias("m"), F.col("wide").alias("other_wide"))
+    both = pairs.join(mine, [*_PLACE], "left").join(theirs, "other", "left")
+    small, large = F.least(F.size("wide"), F.size("other_wide")), F.greatest(F.size("wide"), F.size("other_wide"))
+    bits = F.zip_with(_folded("wide", small), _folded("other_wide", small), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differ = F.aggregate(bits, F.lit(0), lambda total, x: total + x)
+    apart = (large <= 2 * small) & ((100 + percent) * differ > (100 - percent) * (F.col("n") + F.col("m")))
+    return both.filter(~F.coalesce(apart, F.lit(False))).select(*_PLACE, "other")
+
+
+def _verified(spark: SparkSession, source: DataFrame, lines: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The places of pairs(doc_id, line, other) whose word sets have the wanted similarity with other's.
 
     Word sets are read again from the texts, only for lines whose bucket a pair marks.
     """
-    pairs = stored(spark, pairs, "line-pairs")
+    pairs = stored(spark, _wide_may_match(pairs, lines, percent), "line-pairs")
     places = pairs.select(*_PLACE).unionByName(pairs.select("other.*"))
     mark = _mark(F.abs("doc_id"), F.col("line").cast("long"))
     marks = places.select((mark + 1).alias("m")).groupBy(F.bitmap_bucket_number("m").alias("b")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("m")).alias("bits"))
@@ -208,10 +249,10 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, percent: int = PERCENT,
     hubs = stored(spark, keyed.groupBy("hub").agg(F.min("place").alias("other"), F.max("place").alias("last")).filter("other < last"), "line-hubs")
     ties = keyed.join(hubs.select("hub", "other"), "hub").filter((F.col("place") != F.col("other")) & _may_match("place", "other", percent))
     ties = ties.select("place.doc_id", "place.line", F.struct("other.doc_id", "other.line").alias("other")).distinct()
-    variants = stored(spark, _verified(spark, source, ties, percent), "line-variants")
+    variants = stored(spark, _verified(spark, source, lines, ties, percent), "line-variants")
 
     left = stored(spark, first.join(variants, [*_PLACE], "left_anti").select(*_PLACE, "n", "signature", "prefix"), "distinct-lines")
-    similar = _verified(spark, source, _prefix_pairs(left, percent), percent)
+    similar = _verified(spark, source, lines, _prefix_pairs(left, percent), percent)
     return copies.unionByName(variants).unionByName(similar)
 
 

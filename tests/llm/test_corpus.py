@@ -114,7 +114,12 @@ def test_quality_measures(frame):
 
 
 def test_line_dedup_leaves_no_similar_lines(spark, frame):
-    rows = corpus(4)
+    rng, rows = random.Random(44), corpus(4)
+    for n in (65, 130, 250, 400):  # long lines: copies with ever more words replaced
+        base = [f"w{rng.randrange(5000)}" for _ in range(n)]
+        for share in (0.02, 0.08, 0.11, 0.12, 0.2, 0.5):
+            line = [f"v{rng.randrange(10**6)}" if rng.random() < share else w for w in base][: n - rng.randrange(n // 20)]
+            rows.append((len(rows), " ".join(line)))
     docs = frame([(i, t, [0]) for i, t in rows], "doc_id long, text string, removed_lines array<int>")
     got = {r.doc_id: r for r in dedup_lines(spark, docs).collect()}
     assert len(got) == len(rows)
