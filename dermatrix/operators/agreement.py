@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dermatrix.functions.columns import has_code, ratio
+from dermatrix.functions.columns import has_code, ratio, utc_day
 from dermatrix.operators.characteristics import counted_characteristics, counted_unfit_reasons
-from dermatrix.operators.cleaning import counted_evaluations
+from dermatrix.operators.cleaning import counted_evaluations, known_derm_evaluations, latest_per_image_derm
 from dermatrix.operators.pairs import checkpointed_members, pair_statistics, partner_counts_by_value
 
 # SQL text of "x holds a diagnosis code": not null and not exactly 'NEP'.
@@ -91,6 +91,61 @@ def diagnosis_kappa_by_derm_pair(evaluations: DataFrame, derms: DataFrame) -> Da
     )
 
 
+def derm_agreement_trend(evaluations: DataFrame, derms: DataFrame) -> DataFrame:
+    """Agreement and kappa per derm pair and UTC month of createdAt, each month on its own.
+
+    Per month, image and derm the highest id counts. Columns: month, dermA,
+    dermB, images both gave a code that month, agreed, agreement, expected, kappa.
+    """
+    month = F.trunc(utc_day("createdAt"), "month")
+    known = known_derm_evaluations(evaluations, derms).where(F.col("createdAt").isNotNull()).withColumn("month", month)
+    coded = latest_per_image_derm(known, "month").where(has_code("diagnosis"))
+    where = (coded, ["month", "imageId"], "dermId", "diagnosis", registry_ids(derms))
+    grouped = checkpointed_members(*where)
+    observed = pair_statistics(*where, {"agreed": "{a} = {b}"}, keep=["month"], grouped=grouped)
+    by_code = partner_counts_by_value(*where, grouped=grouped, keep=["month"])
+    a = by_code.select("month", F.col("memberA").alias("dermA"), F.col("memberB").alias("dermB"), "value", F.col("groups").alias("nA"))
+    b = by_code.select("month", F.col("memberB").alias("dermA"), F.col("memberA").alias("dermB"), "value", F.col("groups").alias("nB"))
+    pair = ["month", "dermA", "dermB"]
+    by_chance = a.where("dermA < dermB").join(b.where("dermA < dermB"), [*pair, "value"]).groupBy(*pair).agg(F.sum(F.col("nA") * F.col("nB")).alias("s"))
+    joined = observed.withColumnsRenamed({"memberA": "dermA", "memberB": "dermB", "together": "images"}).join(by_chance, pair, "left")
+    n, s = F.col("images"), F.coalesce("s", F.lit(0))
+    return joined.select(
+        *pair,
+        "images",
+        "agreed",
+        ratio(F.col("agreed"), n).alias("agreement"),
+        ratio(s, n * n).alias("expected"),
+        ratio(n * F.col("agreed") - s, n * n - s).alias("kappa"),
+    )
+
+
+def diagnosis_confusion(evaluations: DataFrame, derms: DataFrame) -> DataFrame:
+    """Pairs of different diagnoses that derms gave to the same image, and how often.
+
+    Columns: diagnosisA, diagnosisB, images, dermPairs, eitherImages, confusion.
+    Images with the same diagnoses by the same numbers of derms are counted
+    first, and each such profile gives its pairs once. A profile has at most as
+    many diagnoses as there are derms.
+    """
+    coded = counted_evaluations(evaluations, derms).where(has_code("diagnosis"))
+    given = coded.groupBy("imageId", "diagnosis").agg(F.count(F.lit(1)).alias("derms"))
+    image = given.groupBy("imageId").agg(F.sort_array(F.collect_list(F.struct("diagnosis", "derms"))).alias("profile"), F.sum("derms").alias("n"))
+    profiles = image.where("n > 1").groupBy("profile").agg(F.count(F.lit(1)).alias("images"))
+    each = profiles.select("profile", "images", F.posexplode("profile").alias("at", "a"))
+    single = each.groupBy("a.diagnosis").agg(F.sum("images").alias("of"))
+    later = F.explode(F.slice("profile", F.col("at") + 2, F.size("profile"))).alias("b")
+    both = each.select("a", "images", later).groupBy(F.col("a.diagnosis").alias("diagnosisA"), F.col("b.diagnosis").alias("diagnosisB"))
+    both = both.agg(F.sum("images").alias("images"), F.sum(F.col("images") * F.col("a.derms") * F.col("b.derms")).alias("dermPairs"))
+    of_a = single.select(F.col("diagnosis").alias("diagnosisA"), F.col("of").alias("ofA"))
+    of_b = single.select(F.col("diagnosis").alias("diagnosisB"), F.col("of").alias("ofB"))
+    counted = both.join(of_a, "diagnosisA").join(of_b, "diagnosisB")
+    either = F.col("ofA") + F.col("ofB") - F.col("images")
+    return counted.select(
+        "diagnosisA", "diagnosisB", "images", "dermPairs", either.alias("eitherImages"), ratio(F.col("images"), either).alias("confusion")
+    )
+
+
 def characteristic_agreement_by_derm_pair(
     evaluations: DataFrame, derms: DataFrame, clinical_characteristics: DataFrame
 ) -> DataFrame:

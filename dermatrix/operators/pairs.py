@@ -87,12 +87,11 @@ def pair_statistics(
     """
     members = sorted(set(members))
     if len(members) < 2:
-        schema = ", ".join([f"`{k}` string" for k in keep] + ["memberA string", "memberB string", "together long"]
+        schema = ", ".join([f"`{k}` {items.schema[k].dataType.simpleString()}" for k in keep] + ["memberA string", "memberB string", "together long"]
                            + [f"`{t}` long" for t in tests])
         return items.sparkSession.createDataFrame([], schema)
-    grouped = grouped_members(items, group_cols, member_col, value_col, members)
-    ensure_checkpoint_dir(grouped.sparkSession)
-    grouped = grouped.checkpoint(eager=True)
+    if grouped is None:
+        grouped = checkpointed_members(items, group_cols, member_col, value_col, members)
     exploded = grouped.select(*keep, F.explode("m").alias("a", "va"), "m")
     parts = []
     for start in range(0, len(members), PARTNER_BLOCK):
@@ -128,26 +127,29 @@ def partner_counts_by_value(
     value_col: str,
     members: Sequence[str],
     grouped: DataFrame | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """For each member A, value c and other member B: groups where A has value c and B is present.
 
-    Columns: memberA, value, memberB, groups. Rows with groups = 0 are left out.
+    Columns: keep, memberA, value, memberB, groups. Rows with groups = 0 are left out.
     """
     members = sorted(set(members))
     if len(members) < 2:
-        return items.sparkSession.createDataFrame([], "memberA string, value string, memberB string, groups long")
+        kept = "".join(f"`{k}` {items.schema[k].dataType.simpleString()}, " for k in keep)
+        return items.sparkSession.createDataFrame([], kept + "memberA string, value string, memberB string, groups long")
     if grouped is None:
         grouped = checkpointed_members(items, group_cols, member_col, value_col, members)
-    exploded = grouped.select(F.explode("m").alias("a", "va"), "m")
+    exploded = grouped.select(*keep, F.explode("m").alias("a", "va"), "m")
     parts = []
     for start in range(0, len(members), PARTNER_BLOCK):
         partners = range(start, min(start + PARTNER_BLOCK, len(members)))
         aggs = [F.expr(f"count_if(a != {b} AND map_contains_key(m, {b})) AS g_{b}") for b in partners]
-        per = exploded.groupBy("a", "va").agg(*aggs)
+        per = exploded.groupBy(*keep, "a", "va").agg(*aggs)
         cells = F.expr("array(" + ", ".join(f"named_struct('b', {b}, 'groups', g_{b})" for b in partners) + ")")
-        part = per.select("a", "va", F.explode(cells).alias("p")).where(F.col("p.groups") > 0)
+        part = per.select(*keep, "a", "va", F.explode(cells).alias("p")).where(F.col("p.groups") > 0)
         parts.append(
             part.select(
+                *keep,
                 _member_name(members, "a").alias("memberA"),
                 F.col("va").alias("value"),
                 _member_name(members, "p.b").alias("memberB"),

@@ -8,6 +8,8 @@ that write place their output under the session's checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,8 +19,10 @@ from dermatrix.operators import (
     agreement,
     approx,
     attributes,
+    capture,
     characteristics,
     cleaning,
+    history,
     matrix,
     model,
     quality,
@@ -107,6 +111,29 @@ def unfit_reasons_wide(spark: SparkSession, folder: str) -> DataFrame:
     return matrix.wide_attributes(unfit_reason_rows(_ur(spark, folder)), T.BooleanType())
 
 
+def image_matrix_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Which evaluation filled each image and derm's cells, from when until when."""
+    return history.image_matrix_history(_ev(spark, folder), _derms(spark, folder))
+
+
+def matrix_column_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """The matrix columns that appeared or disappeared with each day's loads."""
+    return history.matrix_column_drift(read_inputs(spark, folder))
+
+
+# Registered images.
+
+def reading_backlog(spark: SparkSession, folder: str, day: dt.date = dt.date(2026, 6, 15)) -> DataFrame:
+    """Registered images still without a diagnosis at the end of a day."""
+    return capture.reading_backlog(read_table(spark, folder, "images"), _ev(spark, folder), _derms(spark, folder), day)
+
+
+def capture_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per capture device and body site, how many evaluations found the image unfit, and why."""
+    images = read_table(spark, folder, "images")
+    return capture.capture_quality_report(images, _ev(spark, folder), _derms(spark, folder), _ur(spark, folder))
+
+
 # Cleaning, filters and joins.
 
 def evaluations_distinct(spark: SparkSession, folder: str) -> DataFrame:
@@ -252,6 +279,16 @@ def diagnosis_agreement_by_derm_pair(spark: SparkSession, folder: str) -> DataFr
     return agreement.diagnosis_agreement_by_derm_pair(_ev(spark, folder), _derms(spark, folder))
 
 
+def derm_agreement_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly diagnosis agreement and kappa per derm pair."""
+    return agreement.derm_agreement_trend(_ev(spark, folder), _derms(spark, folder))
+
+
+def diagnosis_confusion(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of different diagnoses given to the same image, and how often."""
+    return agreement.diagnosis_confusion(_ev(spark, folder), _derms(spark, folder))
+
+
 def diagnosis_kappa_by_derm_pair(spark: SparkSession, folder: str) -> DataFrame:
     return agreement.diagnosis_kappa_by_derm_pair(_ev(spark, folder), _derms(spark, folder))
 

@@ -12,7 +12,7 @@ from pathlib import Path
 
 sys.path.insert(0, str(Path(__file__).resolve().parent.parent))
 
-TABLES = ["derms", "evaluations", "clinical_characteristics", "unfit_reasons", "upload_lines"]
+TABLES = ["derms", "evaluations", "clinical_characteristics", "unfit_reasons", "images", "upload_lines"]
 
 
 def data_root() -> Path:
