@@ -38,16 +38,21 @@ _LINES = "doc_id long, line int, n int, signature long, digest long, prefix arra
 _PLACE = ("doc_id", "line")
 
 
+def _line_places(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the lines of consecutive texts begin, the text of each, and its number there."""
+    breaks = np.flatnonzero(data == 10) + 1
+    begins = np.sort(np.concatenate([offsets[:-1], breaks]))
+    # a break at the very end of a text starts a line in it, not in the next text
+    doc = np.sort(np.concatenate([np.arange(len(offsets) - 1), np.searchsorted(offsets[1:], breaks - 1, side="right")]))
+    return begins, doc, np.arange(len(doc)) - np.searchsorted(doc, doc)
+
+
 def _line_words(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """(first row, word hashes, each word's line, each line's row and number) for runs of whole texts."""
     for row, _, data, offsets in words.text_slices(column):
         starts, ends = words.spans(data, offsets)
         hashes = words.span_hashes(data, starts, ends, fold_case=True)
-        breaks = np.flatnonzero(data == 10) + 1
-        begins = np.sort(np.concatenate([offsets[:-1], breaks]))
-        # a break at the very end of a text starts a line in it, not in the next text
-        doc = np.sort(np.concatenate([np.arange(len(offsets) - 1), np.searchsorted(offsets[1:], breaks - 1, side="right")]))
-        number = np.arange(len(doc)) - np.searchsorted(doc, doc)
+        begins, doc, number = _line_places(data, offsets)
         line = np.searchsorted(begins, starts, side="right") - 1
         yield row, hashes, line, np.stack([doc + row, number])
 
@@ -145,12 +150,21 @@ def _mark(doc_id, line):
 
 def _word_sets(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = shared.value
+        def is_asked(ids: np.ndarray, number: np.ndarray) -> np.ndarray:
+            mark = _mark(np.abs(ids), number)
+            return (shared.value[mark >> 3] >> (mark & 7) & 1).astype(bool)
+
         for batch in batches:
+            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            # most texts hold no such line, and their words need no hashing
+            rows = [np.zeros(0, np.int64)]
+            for row, _, data, offsets in words.text_slices(batch.column(1)):
+                _, doc, number = _line_places(data, offsets)
+                rows.append(np.unique(doc[is_asked(ids[doc + row], number)]) + row)
+            batch = batch.take(pa.array(np.concatenate(rows)))
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for _, hashes, line, where in _line_words(batch.column(1)):
-                mark = _mark(np.abs(ids[where[0]]), where[1])
-                asked = (wanted[mark >> 3] >> (mark & 7) & 1).astype(bool)
+                asked = is_asked(ids[where[0]], where[1])
                 bounds = np.searchsorted(line, np.append(np.flatnonzero(asked), np.flatnonzero(asked) + 1)).reshape(2, -1).T
                 sets = [np.unique(hashes[a:b]).view(np.int64) for a, b in bounds]
                 rows, numbers = where[:, asked]
