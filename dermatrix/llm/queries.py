@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dermatrix.llm.chat import conversation_digests, format_conversations
+from dermatrix.llm.clustering import cluster_vectors
 from dermatrix.llm.decontamination import mark_leaks
+from dermatrix.llm.exact_duplicates import exact_duplicates
+from dermatrix.llm.fill_in_middle import fill_in_middle, with_restored_text
 from dermatrix.llm.language import fit_language_model, identify_language
 from dermatrix.llm.line_dedup import dedup_lines
 from dermatrix.llm.near_duplicates import near_duplicates
@@ -100,3 +103,23 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     """Every document without the lines that repeat an earlier line of the corpus at a similarity of 0.8."""
     docs = corpus_table(spark, folder, "documents").select("doc_id", "text")
     return dedup_lines(spark, docs)
+
+
+def document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document of each group with equal texts stays, the one with the largest doc_id."""
+    found = exact_duplicates(spark, corpus_table(spark, folder, "documents"), keep="largest")
+    return found.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+
+
+def fill_in_middle_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's form for learning to fill in a middle, with checksums of it and of the text restored from it."""
+    forms = with_restored_text(fill_in_middle(corpus_table(spark, folder, "documents")))
+    digests = [F.sha2(F.col(c).cast("binary"), 256).alias(f"{c}_sha256") for c in ("output", "restored")]
+    return forms.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding of 64 components, its distance to the centroid, and how tight clusters are."""
+    found, centroids = cluster_vectors(spark, corpus_table(spark, folder, "embeddings"), dims=64)
+    centroids = centroids.withColumn("centroid_sha256", F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)).drop("centroid")
+    return found.join(F.broadcast(centroids), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
