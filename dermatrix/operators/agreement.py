@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dermatrix.functions.columns import has_code, ratio, utc_day
+from dermatrix.functions.columns import has_code, is_nep, ratio, utc_day
 from dermatrix.operators.characteristics import counted_characteristics, counted_unfit_reasons
 from dermatrix.operators.cleaning import counted_evaluations, known_derm_evaluations, latest_per_image_derm
 from dermatrix.operators.pairs import checkpointed_members, pair_statistics, partner_counts_by_value
@@ -186,3 +186,48 @@ def unfit_reason_cooccurrence(evaluations: DataFrame, derms: DataFrame, unfit_re
     return stats.select(
         F.col("memberA").alias("attributeA"), F.col("memberB").alias("attributeB"), F.col("together").alias("evaluations")
     )
+
+
+def panel_reliability(evaluations: DataFrame, derms: DataFrame, clinical_characteristics: DataFrame) -> DataFrame:
+    """Krippendorff's alpha of the whole panel for each thing that derms judge.
+
+    Questions are 'unfit' (was the image fit to be judged), 'diagnosis' and 'characteristic', the
+    last one per attribute. Alpha is 1 for full agreement and 0 for agreement by chance; any number
+    of derms may judge an image, and missing values are left out.
+
+    Columns: question, attribute, images (with two values or more), ratings (values on them),
+    observed and expected disagreement, alpha (null if all ratings are equal).
+    """
+    counted = counted_evaluations(evaluations, derms)
+    no_attribute = F.lit(None).cast("string").alias("attribute")
+    unfit = counted.select("imageId", F.lit("unfit").alias("question"), no_attribute, is_nep("diagnosis").cast("string").alias("value"))
+    coded = counted.where(has_code("diagnosis")).select("imageId", F.lit("diagnosis").alias("question"), no_attribute, F.col("diagnosis").alias("value"))
+    marks = counted_characteristics(evaluations, derms, clinical_characteristics).where(F.col("value").isNotNull())
+    marks = marks.select("imageId", F.lit("characteristic").alias("question"), "attribute", F.col("value").cast("string").alias("value"))
+    return krippendorff_alpha(unfit.unionByName(coded).unionByName(marks), ["question", "attribute"], "imageId", "value")
+
+
+def krippendorff_alpha(ratings: DataFrame, questions: list[str], unit: str, value: str) -> DataFrame:
+    """Nominal alpha per question from one row per rating, without a row for any pair of ratings.
+
+    A unit's ratings, at most one per rater, are collected into a sorted list. Units with equal
+    lists are then counted, and everything else follows from those few counts.
+    """
+    units = ratings.groupBy(*questions, unit).agg(F.sort_array(F.collect_list(value)).alias("given"))
+    profiles = units.where(F.size("given") > 1).groupBy(*questions, "given").agg(F.count(F.lit(1)).alias("units"))
+    each = profiles.select(*questions, "given", "units", F.explode("given").alias("value")).groupBy(*questions, "given", "units", "value").count()
+    per_profile = each.groupBy(*questions, "given", "units").agg(F.sum(F.col("count") * F.col("count")).alias("equal"))
+    size = F.size("given").cast("long")
+    observed = per_profile.groupBy(*questions).agg(
+        F.sum("units").alias("images"),
+        F.sum(F.col("units") * size).alias("ratings"),
+        F.sum(F.col("units") * (size * size - F.col("equal")) / (size - 1)).alias("apart"),
+    )
+    totals = each.groupBy(*questions, "value").agg(F.sum(F.col("count") * F.col("units")).cast("decimal(19,0)").alias("n"))
+    by_value = totals.groupBy(*questions).agg(F.sum((F.col("n") * F.col("n")).cast("decimal(38,0)")).alias("same"))
+    same_question = [observed[q].eqNullSafe(by_value[q]) for q in questions]
+    both = observed.join(by_value, same_question).select(*[observed[q] for q in questions], "images", "ratings", "apart", "same")
+    n = F.col("ratings").cast("decimal(19,0)")
+    chance = (n * n - F.col("same")).cast("double") / (n * (n - 1)).cast("double")
+    found = both.select(*questions, "images", "ratings", (F.col("apart") / F.col("ratings")).alias("observed"), chance.alias("expected"))
+    return found.withColumn("alpha", F.when(F.col("expected") > 0, 1 - F.col("observed") / F.col("expected")))

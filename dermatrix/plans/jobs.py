@@ -31,7 +31,7 @@ from dermatrix.operators import (
 )
 from dermatrix.functions.columns import is_diagnosed, is_nep
 from dermatrix.operators.attributes import characteristic_rows, unfit_reason_rows
-from dermatrix.plans import exports
+from dermatrix.plans import exports, nightly_load
 from dermatrix.schemas import EVALUATION
 from dermatrix.session import scratch_path
 from dermatrix.sources import uploads
@@ -284,6 +284,11 @@ def derm_agreement_trend(spark: SparkSession, folder: str) -> DataFrame:
     return agreement.derm_agreement_trend(_ev(spark, folder), _derms(spark, folder))
 
 
+def panel_reliability(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the whole panel of derms agrees on each thing it judges."""
+    return agreement.panel_reliability(_ev(spark, folder), _derms(spark, folder), _cc(spark, folder))
+
+
 def diagnosis_confusion(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of different diagnoses given to the same image, and how often."""
     return agreement.diagnosis_confusion(_ev(spark, folder), _derms(spark, folder))
@@ -361,6 +366,11 @@ def ingest_derms_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 # Jobs that write, into fresh folders under the checkpoint folder.
 
+def strict_nightly_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's export files as one batch: published whole, or refused for a single malformed line."""
+    return nightly_load.strict_nightly_load(_lines(spark, folder), scratch_path(spark, "nightly-load"))
+
+
 def derms_export_job(spark: SparkSession, folder: str) -> DataFrame:
     return exports.derms_export_job(_derms(spark, folder), scratch_path(spark, "derms-export"))
 
