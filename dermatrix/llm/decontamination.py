@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from dermatrix.llm import words
+from dermatrix.llm.scratch import stored
 
 SHINGLE = 5
 PERCENT = 80
@@ -34,10 +35,11 @@ _LEAK_TYPE = pa.list_(pa.struct([("item_id", pa.int64()), ("shared", pa.int64())
 class ItemIndex:
     """Sketches and full shingle sets of a block of items."""
 
-    def __init__(self, items: list[tuple[int, np.ndarray]], percent: int):
-        self.items, self.percent = items, percent
+    def __init__(self, items: list[tuple[int, int, np.ndarray]], percent: int):
+        self.items, self.percent = [(item, found) for item, _, found in items], percent
+        self.sizes = sorted({size for _, size, _ in items})
         keys, owners = [], []
-        for k, (_, found) in enumerate(items):
+        for k, (_, _, found) in enumerate(items):
             largest = (1 << len(found).bit_length()) - 1  # of the item's size partition
             length = largest - math.ceil(percent * largest / 100) + 1
             keys.append(found[np.argsort(words.mix(found))[: length]])
@@ -50,7 +52,7 @@ class ItemIndex:
 
     def leaks(self, hashes: np.ndarray) -> list[dict]:
         """The items of which one text's words hold enough."""
-        grams = words.windows(hashes, SHINGLE)
+        grams = np.concatenate([words.windows(hashes, size) for size in self.sizes])
         hits = np.unique(grams[self.maybe[grams >> np.uint64(64 - _FILTER_BITS)]])
         low, high = np.searchsorted(self.keys, hits), np.searchsorted(self.keys, hits, side="right")
         owners = {int(k) for a, b in zip(low, high) for k in self.owners[a:b]}
@@ -78,16 +80,17 @@ def _text_words(column: pa.Array) -> Iterator[np.ndarray]:
 
 def _item_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [words.shingles(h, SHINGLE) if len(h) >= SHINGLE else h[:0] for h in _text_words(batch.column(1))]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.tobytes() for s in sets], pa.binary())], names=["item_id", "shingles"])
+        found = [(min(len(h), SHINGLE), words.shingles(h, SHINGLE).tobytes()) for h in _text_words(batch.column(1))]
+        sizes, sets = pa.array([n for n, _ in found], pa.int32()), pa.array([s for _, s in found], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column(0), sizes, sets], names=["item_id", "size", "shingles"])
 
 
 def _blocks(items: DataFrame, percent: int) -> Iterator[ItemIndex]:
     held, size = [], 0
-    for row in items.mapInArrow(_item_shingles, "item_id bigint, shingles binary").toLocalIterator():
+    for row in items.mapInArrow(_item_shingles, "item_id bigint, size int, shingles binary").toLocalIterator():
         found = np.frombuffer(bytes(row["shingles"]), dtype=np.uint64)
         if len(found):
-            held.append((row["item_id"], found))
+            held.append((row["item_id"], row["size"], found))
             size += len(found)
         if size >= BLOCK_SHINGLES:
             yield ItemIndex(held, percent)
@@ -99,18 +102,19 @@ def _blocks(items: DataFrame, percent: int) -> Iterator[ItemIndex]:
 def mark_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, percent: int = PERCENT) -> DataFrame:
     """docs with a column leaks: the items of benchmark(item_id, text) whose shingles the text holds to percent.
 
-    Shingles are five words, with A-Z folded to a-z. Items with fewer words,
-    with null text or with a null item_id are not searched for: phrases that
-    short turn up anywhere. A null text holds nothing. Repeated items are
-    reported each. An existing column named leaks is replaced.
+    Shingles are five words, with A-Z folded to a-z. An item with fewer words is one
+    shingle, its whole sequence. Items without a word, with null text or with a null item_id are not
+    searched for. A null text holds nothing. Repeated items are reported
+    each. An existing column named leaks is replaced.
 
-    Items go out to the tasks in blocks of bounded size, one pass over docs for
-    each block, so a benchmark of any size fits.
+    Items go out to the tasks in blocks of bounded size. Each block is a pass over docs, stored
+    before the next begins, so that no task holds two.
     """
     docs = docs.drop("leaks").withColumn("leaks", F.array().cast(_LEAKS))
     schema = StructType([StructField(f.name, f.dataType) for f in docs.schema.fields])
     items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), "text").filter("item_id is not null")
-    for block in _blocks(items, percent):
+    for number, block in enumerate(_blocks(items, percent)):
+        docs = stored(spark, docs, "marked-documents") if number else docs
         docs = docs.mapInArrow(_marker(spark.sparkContext.broadcast(block)), schema)
     return docs
 

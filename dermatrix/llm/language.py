@@ -20,11 +20,15 @@ UNKNOWN = "und"
 
 
 def text_pieces(texts: list[str | None]) -> Iterator[tuple[list[int], list[str]]]:
-    """Runs of texts of bounded total length, with the row of each; a longer text is cut into several pieces."""
+    """Runs of texts of bounded total length, with the row of each; a longer text is cut at spaces into several pieces."""
     rows, held, size = [], [], 0
     for row, text in enumerate(texts):
-        for k in range(0, len(text or ""), PIECE_CHARS):
-            piece = text[k : k + PIECE_CHARS].lower()
+        start = 0
+        while start < len(text or ""):
+            end = start + PIECE_CHARS
+            if end < len(text):
+                end = max(text.rfind(" ", start, end), text.rfind("\n", start, end)) + 1 or end
+            piece, start = text[start:end].lower(), end
             rows.append(row)
             held.append(piece)
             size += len(piece)

@@ -23,19 +23,22 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from dermatrix.llm import words
 from dermatrix.llm.scratch import stored
 from dermatrix.operators.joins import checked_broadcast
 
 PERCENT = 80
-MIN_WORDS = 5
+MIN_WORDS = 1
 HUB_WORDS = 5  # rarest words of a line whose neighbours in rarity it may share with an earlier line
 COUNT_BITS = 20
 MARK_BITS = 26
+LINE_BITS = 24  # of the number that sorts words; a text with more lines is sorted in several parts
 
-_LINES = "doc_id long, line int, n int, signature long, digest long, prefix array<int>, wide array<long>"
+_LINES = "doc_id long, line int, n int, signature long, digest long, check long, prefix array<int>, wide array<long>"
 _PLACE = ("doc_id", "line")
+_SET = ("digest", "check")  # 128 bits that stand for a line's set of words
 
 
 def _line_places(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -102,16 +105,26 @@ def _wide_signatures(mixed: np.ndarray, first: np.ndarray, n: np.ndarray) -> pa.
     return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(parity))
 
 
+def _bounded_lines(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """What _line_words gives, in parts of fewer than 2 ** LINE_BITS lines."""
+    for _, hashes, line, where in _line_words(column):
+        for low in range(0, where.shape[1], 1 << LINE_BITS):
+            a, b = np.searchsorted(line, [low, low + (1 << LINE_BITS)])
+            yield hashes[a:b], line[a:b] - low, where[:, low : low + (1 << LINE_BITS)]
+
+
 def _describe(shared, percent: int, min_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = shared.value
         for batch in batches:
-            for _, hashes, line, where in _line_words(batch.column(1)):
+            for hashes, line, where in _bounded_lines(batch.column(1)):
                 # one number sorts a line's words by rarity: line, rank, word
                 rank = ranks[hashes >> np.uint64(64 - COUNT_BITS)].astype(np.uint64)
                 key = (line.astype(np.uint64) << np.uint64(40)) | (rank << np.uint64(32)) | (hashes & np.uint64(0xFFFFFFFF))
-                key.sort()
-                key = key[np.append(True, key[1:] != key[:-1])[: len(key)]]
+                order = np.argsort(key)
+                key = key[order]
+                different = np.append(True, key[1:] != key[:-1])[: len(key)]
+                key, word = key[different], hashes[order][different]
                 line = (key >> np.uint64(40)).astype(np.int64)
                 first = np.flatnonzero(np.append(True, line[1:] != line[:-1])[: len(line)])
                 n = np.diff(np.append(first, len(line)))
@@ -120,7 +133,7 @@ def _describe(shared, percent: int, min_words: int):
                     continue
                 token = key & np.uint64(0xFFFFFFFF)
                 mixed = words.mix(token + np.uint64(1 << 40))
-                digest = words.mix(np.add.reduceat(mixed, first))[long]
+                digest, check = np.add.reduceat(word, first)[long], np.add.reduceat(words.mix(word), first)[long]
                 signature = np.bitwise_xor.reduceat(np.uint64(1) << (mixed >> np.uint64(58)), first)[long]
                 rows, numbers = where[:, line[first[long]]]
                 first, n = first[long], n[long]
@@ -134,10 +147,11 @@ def _describe(shared, percent: int, min_words: int):
                         pa.array(n.astype(np.int32)),
                         pa.array(signature.view(np.int64)),
                         pa.array(digest.view(np.int64)),
+                        pa.array(check.view(np.int64)),
                         pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(token[at].astype(np.uint32).view(np.int32))),
                         _wide_signatures(mixed, first, n),
                     ],
-                    names=["doc_id", "line", "n", "signature", "digest", "prefix", "wide"],
+                    names=["doc_id", "line", "n", "signature", "digest", "check", "prefix", "wide"],
                 )
 
     return run
@@ -247,16 +261,17 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, percent: int = PERCENT,
 
     Order is by doc_id and line. Each removed line has a Jaccard similarity of
     percent / 100 or more with an earlier line, and no two lines that stay are that
-    similar. Lines with fewer than min_words different words stay, since short
-    phrases recur by chance.
+    similar. Lines with fewer than min_words different words stay; lines without a
+    word always do.
     """
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null and text is not null")
     ranks = spark.sparkContext.broadcast(word_ranks(source))
     lines = stored(spark, source.mapInArrow(_describe(ranks, percent, min_words), _LINES), "lines")
-    first = lines.groupBy("digest").agg(F.min(F.struct(*_PLACE, "n", "signature", "prefix")).alias("first"))
-    first = stored(spark, first.select("digest", "first.*"), "line-classes")
-    firsts = first.select("digest", F.struct(*_PLACE).alias("first"))
-    copies = lines.select(*_PLACE, "digest").join(firsts, "digest").filter(F.struct(*_PLACE) != F.col("first")).select(*_PLACE)
+    first = lines.groupBy(*_SET).agg(F.min(F.struct(*_PLACE, "n", "signature", "prefix")).alias("first"))
+    first = stored(spark, first.select(*_SET, "first.*"), "line-classes")
+    firsts = first.select(*_SET, F.struct(*_PLACE).alias("first"))
+    copies = lines.select(*_PLACE, *_SET).join(firsts, [*_SET]).filter(F.struct(*_PLACE) != F.col("first")).select(*_PLACE)
+    first = first.filter(100 * F.col("n") >= percent * (F.col("n") + 1))  # a shorter line is only similar to its equals
 
     pair = F.transform(F.sequence(F.lit(1), F.least(F.size("prefix"), F.lit(HUB_WORDS)) - 1), lambda k: F.xxhash64(F.slice("prefix", k, 2)))
     keyed = first.filter(F.size("prefix") > 1).select(F.struct(*_PLACE, "n", "signature").alias("place"), F.explode(pair).alias("hub"))
@@ -270,15 +285,14 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, percent: int = PERCENT,
     return copies.unionByName(variants).unionByName(similar)
 
 
-def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        names = batch.schema.names
-        texts, removed = batch.column(names.index("text")).to_pylist(), batch.column(names.index("removed_lines")).to_pylist()
-        for row, gone in enumerate(removed):
-            if gone:
-                gone = set(gone)
-                texts[row] = "\n".join([x for k, x in enumerate(texts[row].split("\n")) if k not in gone])
-        yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if n == "text" else batch.column(n) for n in names], names=names)
+@F.arrow_udf(StringType())
+def _without_lines(text: pa.Array, removed: pa.Array) -> pa.Array:
+    """Each text without the lines of the given numbers; null where text is null."""
+    out = []
+    for whole, numbers in zip(text.to_pylist(), removed.to_pylist()):
+        gone = set(numbers or [])
+        out.append(None if whole is None else "\n".join([x for k, x in enumerate(whole.split("\n")) if k not in gone]))
+    return pa.array(out, pa.string())
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, percent: int = PERCENT, min_words: int = MIN_WORDS) -> DataFrame:
@@ -292,4 +306,5 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, percent: int = PERCENT, mi
     gone = repeated_lines(spark, docs, percent, min_words).groupBy(F.col("doc_id").alias("gone_id")).agg(F.collect_set("line").alias("removed_lines"))
     gone = checked_broadcast(stored(spark, gone, "removed-lines"))  # while it is small, texts need no shuffle
     joined = docs.join(gone, docs["doc_id"] == gone["gone_id"], "left").select(*[docs[c] for c in docs.columns], "removed_lines")
-    return joined.mapInArrow(_without, joined.schema)
+    changed = F.when(F.col("removed_lines").isNotNull(), F.col("text"))  # other texts stay where they are
+    return joined.withColumn("text", F.coalesce(_without_lines(changed, "removed_lines"), "text"))

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from dermatrix.llm import words
 
@@ -128,6 +129,12 @@ def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *arrays], names=[*batch.schema.names[:-1], *(n for n, _ in _COLUMNS)])
 
 
+@F.arrow_udf(BooleanType())
+def passes_quality(text: pa.Array) -> pa.Array:
+    """The verdict kept of judge_quality for a column of texts; other columns need not travel to Python."""
+    return pa.array([row[-1] for _, _, data, offsets in words.text_slices(text) for row in _measure(data, offsets)], pa.bool_())
+
+
 def judge_quality(docs: DataFrame, *carry: str) -> DataFrame:
     """Measures and verdict for each row of docs, with the columns named in carry (text may be one).
 

@@ -10,6 +10,7 @@ most of its bytes, the earlier one if equal; "first" to the section where it sta
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +18,10 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s"""
+# A run of white space too long for the pattern's look-ahead. The pattern leaves a run's last character to
+# the word behind it, so a text may be cut there.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}+")
 
 
 class SpanEncoder:
@@ -33,7 +37,9 @@ class SpanEncoder:
 
     def token_ends(self, text: str) -> np.ndarray:
         """The byte position after each token of text."""
-        return np.cumsum(self.bytes[self.encoding.encode_to_numpy(text, disallowed_special=())])
+        cuts = [0, *(run.end() - 1 for run in LONG_SPACE.finditer(text) if run.end() < len(text)), len(text)]
+        ids = [self.encoding.encode_to_numpy(text[a:b], disallowed_special=()) for a, b in zip(cuts, cuts[1:])]
+        return np.cumsum(self.bytes[np.concatenate(ids)])
 
 
 def count_by_section(ends: np.ndarray, starts: np.ndarray, stops: np.ndarray, rule: str = "most") -> np.ndarray:
@@ -104,7 +110,8 @@ def section_tokens(docs: DataFrame, rank_file: str, rule: str = "most", sections
 
     Returns doc_id, section (from 0), start and end in characters, and n_tokens.
     Tokens outside all sections are counted in a row with a null section. A null
-    or empty text has no lines and no tokens. Repeated rows are counted each.
+    or empty text has no lines and no tokens. Repeated rows are counted each. Texts
+    of any length are encoded whole; other columns are ignored.
     """
     if rule not in ("most", "first"):
         raise ValueError(f"unknown rule {rule!r}")

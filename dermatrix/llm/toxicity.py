@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 
 from dermatrix.llm.language import text_pieces
 
-MIN_STEM = 4  # shortest term or stem
+MIN_STEM = 4  # letters of the shortest term or stem
+MAX_LETTERS = 40  # longer words are no terms
 FUZZY_FROM = 6  # terms from this length on may hold one misspelt, missing or extra letter
 MIN_PRECISION = 0.9
 MIN_CONTEXTS = 6  # different words before a term in abusive texts, at least
 MIN_SHARE = 0.02  # and at least so many for each abusive text
-MAX_TERMS = 20_000
 
 CERTAIN = 0.998  # precision from which one hit is enough; the other terms are doubtful
 MISSPELT = 0.45  # weights of a hit, relative to a plain one
@@ -72,7 +72,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_texts: int = 3000) ->
     found = F.split(F.lower("text"), _SPLIT)
     texts = docs.select("doc_id", "text").join(drawn, "doc_id").select("toxic", F.array_compact(found).alias("words"))
     pairs = F.arrays_zip(F.array_prepend("words", F.lit("")).alias("before"), F.col("words").alias("word"))
-    pairs = texts.select("toxic", F.inline(pairs)).filter(F.length("word").between(MIN_STEM, 40)).distinct()
+    pairs = texts.select("toxic", F.inline(pairs)).filter(F.length("word").between(MIN_STEM, MAX_LETTERS)).distinct()
     words = pairs.groupBy("word").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
     cut = F.explode(F.sequence(F.lit(MIN_STEM), F.length("word")))
     whole = (F.length("word") == F.col("n")).cast("int")
@@ -88,7 +88,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_texts: int = 3000) ->
     bad, good = F.when(is_stem, F.col("bad")).otherwise(F.col("whole_bad")), F.when(is_stem, F.col("good")).otherwise(F.col("whole_good"))
     stems = stems.select("stem", is_stem.alias("is_stem"), bad.alias("bad"), precision(bad, good).alias("sure"), precision(bad, good, 0).alias("precision"))
     chosen = stems.filter((F.col("bad") >= max(MIN_CONTEXTS, MIN_SHARE * n_bad)) & (F.col("sure") >= MIN_PRECISION))
-    rows = {r["stem"]: r for r in chosen.orderBy(F.desc("bad"), "stem").limit(MAX_TERMS).collect()}
+    rows = {r["stem"]: r for r in chosen.collect()}  # few, as each fills a share of the texts
     lexicon: dict[str, tuple[bool, float]] = {}
     longer: dict[str, str] = {}  # the continuation that holds nearly all of a stem
     for stem in rows:

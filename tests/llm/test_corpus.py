@@ -15,11 +15,11 @@ from dermatrix.llm import words
 from dermatrix.llm.chat import conversation_digests, format_conversations, parse_turns
 from dermatrix.llm.components import components
 from dermatrix.llm.decontamination import mark_leaks
-from dermatrix.llm.language import fit_language_model, identify_language
+from dermatrix.llm.language import PIECE_CHARS, fit_language_model, identify_language, text_pieces
 from dermatrix.llm.line_dedup import dedup_lines
 from dermatrix.llm.near_duplicates import near_duplicates, shared_counts, sketch
 from dermatrix.llm.packing import cuts, pack_documents
-from dermatrix.llm.quality import judge_quality
+from dermatrix.llm.quality import judge_quality, passes_quality
 from dermatrix.llm.sharding import assign_shards
 from dermatrix.llm.token_counts import count_by_section, section_tokens
 from dermatrix.llm.toxicity import TermAutomaton, context_weight, learn_density, learn_lexicon, score_toxicity
@@ -111,6 +111,8 @@ def test_quality_measures(frame):
         r = got[i]
         assert (r.n_words, r.word_chars, r.n_dup_lines, r.n_repeat_words, r.base_failed) == expected
         assert not (r.base_failed and r.kept)
+    docs = frame([(*row, 0) for row in rows], "doc_id long, text string, kept int")
+    assert {r.doc_id for r in docs.filter(passes_quality("text")).collect()} == {i for i, r in got.items() if r.kept}
 
 
 def test_line_dedup_leaves_no_similar_lines(spark, frame):
@@ -131,27 +133,28 @@ def test_line_dedup_leaves_no_similar_lines(spark, frame):
             assert got[i].text == "\n".join(x for k, x in enumerate(lines) if k not in gone)
         for k, line in enumerate(lines):
             s = set(split(line.translate(FOLD)))
-            similar = [kept for other, kept in seen if 100 * len(s & other) >= 80 * len(s | other)] if len(s) >= 5 else []
+            similar = [kept for other, kept in seen if 100 * len(s & other) >= 80 * len(s | other)] if s else []
             removed += k in gone
             assert bool(similar) if k in gone else not any(similar)
-            if len(s) >= 5:
+            if s:
                 seen.append((s, k not in gone))
     assert removed > 20
 
 
 def test_leaks(spark, frame):
     rng = random.Random(5)
-    items = [(k, sentence(rng, 20 + k)) for k in range(6)] + [(6, "too short"), (7, None), (None, sentence(rng, 20))]
+    items = [(k, sentence(rng, 20 + k)) for k in range(6)] + [(6, "quite Short"), (7, None), (None, sentence(rng, 20)), (8, " ")]
     cut = items[1][1].split()
     docs = [
         (0, sentence(rng, 900) + " " + items[0][1].upper() + " " + sentence(rng, 50), "a"),
         (1, " ".join([*cut[:-2], "other", "end"]), "b"),  # 15 of 17 shingles
         (2, " ".join(cut[:12]), "c"),
         (3, None, "d"),
-        (4, "too short", "e"),
+        (4, "a quite short text", "e"),
+        (5, "quite a short text", "f"),
     ]
     found = mark_leaks(spark, frame(docs, "doc_id long, text string, leaks string"), frame(items, "item_id long, text string"))
-    assert {r.doc_id: [x.item_id for x in r.leaks] for r in found.collect()} == {0: [0], 1: [1], 2: [], 3: [], 4: []}
+    assert {r.doc_id: [x.item_id for x in r.leaks] for r in found.collect()} == {0: [0], 1: [1], 2: [], 3: [], 4: [6], 5: []}
 
 
 def test_language(spark, frame):
@@ -170,6 +173,13 @@ def test_language(spark, frame):
     assert identify_language(spark, frame(tests[:2], "doc_id long, text string, lang string"), empty, "doc_id").first().lang_pred == "und"
 
 
+def test_long_texts_are_cut_between_words():
+    text = "word " * (PIECE_CHARS // 2)
+    pieces = [piece for _, held in text_pieces([text, "x" * (PIECE_CHARS + 5)]) for piece in held]
+    assert "".join(pieces) == text + "x" * (PIECE_CHARS + 5)
+    assert all(set(p.split()) == {"word"} for p in pieces[:-2]) and max(map(len, pieces)) <= PIECE_CHARS
+
+
 def test_toxic_terms(spark, frame):
     """The abusive terms here are made up."""
     rng = random.Random(7)
@@ -243,6 +253,10 @@ def test_token_counts(frame):
     for r in section_tokens(docs, path).collect():
         totals[r.doc_id] += r.n_tokens
     assert all(totals[i] == (len(encoder.token_ends(t)) if t else 0) for i, t in rows)
+    spaced = [f"a{' ' * n}b" for n in (9_999, 10_000, 10_001, 1_500_000)] + ["\n" * 1_500_000]
+    assert all(encoder.token_ends(text)[-1] == len(text) for text in spaced)
+    plain = encoder.encoding.encode_ordinary(spaced[2])  # short enough to need no cut
+    assert encoder.token_ends(spaced[2]).tolist() == np.cumsum(encoder.bytes[plain]).tolist()
     ends, starts, stops = np.array([3, 6, 10]), np.array([0, 5, 7]), np.array([5, 7, 9])
     assert count_by_section(ends, starts, stops, "most").tolist() == [2, 0, 1, 0]
     assert count_by_section(ends, starts, stops, "first").tolist() == [2, 1, 0, 0]
