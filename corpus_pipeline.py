@@ -14,36 +14,42 @@ from dermatrix.llm.decontamination import mark_leaks
 from dermatrix.llm.line_dedup import dedup_lines
 from dermatrix.llm.near_duplicates import near_duplicates
 from dermatrix.llm.packing import pack_documents
-from dermatrix.llm.quality import judge_quality
+from dermatrix.llm.quality import passes_quality
 from dermatrix.llm.scratch import stored
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return judge_quality(docs, *docs.columns).filter("kept").select(*docs.columns)
+    """Documents that pass the quality rules. Null and empty texts don't; repeated rows are judged alike."""
+    return docs.filter(passes_quality("text"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that repeat an earlier line; those with no word left go. n_chars follows the text."""
+    """Documents without lines that repeat an earlier line; those with no word left go.
+
+    n_chars follows the text. Null texts pass unchanged, and so do rows without a doc_id.
+    """
     clean = dedup_lines(spark, docs).filter(F.col("removed_lines").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     n_chars = F.when(F.col("removed_lines").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType)
     return clean.withColumn("n_chars", n_chars).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest doc_id."""
+    """One document of each group of near duplicates, the one with the smallest doc_id.
+
+    Null and blank texts are nobody's copies, and rows without a doc_id stay.
+    """
     others = near_duplicates(spark, docs).filter("not kept").select("doc_id")
     return docs.join(stored(spark, others, "near-copies"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item; null texts hold none."""
     benchmark = queries.corpus_table(spark, sf_dir, "benchmark")
     return mark_leaks(spark, docs, benchmark).filter(F.size("leaks") == 0).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of token ids in training sequences."""
+    """Pieces of token ids in training sequences; a null text is an empty one."""
     return pack_documents(docs, queries.tokenizer_file("word_bpe_49k.json"))
 
 
