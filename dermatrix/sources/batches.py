@@ -3,7 +3,11 @@
 A batch may add rows to several tables. They are written to files of their own, and
 the batch counts from the moment its marker is created, which happens last. So a
 run that stops halfway leaves nothing that readers see, and a batch that is
-published already is never written again. No file is changed or removed.
+published already is not written again. No file is changed or removed.
+
+Where newer batches replace rows of older ones, readers take the newest version of
+each key, and ``compact`` now and then writes those versions as one batch that
+stands for all before it. The superseded files stay until the store's owner removes them.
 
     <store>/<table>/attempt=<attempt>/batch=<name>/*.parquet
     <store>/_published/<name>.<attempt>
@@ -12,13 +16,14 @@ published already is never written again. No file is changed or removed.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH = "batch"
+COMPACTED = "~"  # ends the name of a batch that stands for those before it; sorts behind letters and digits
 _PLACE = T.StructType([T.StructField("attempt", T.StringType()), T.StructField(BATCH, T.StringType())])
 
 
@@ -32,22 +37,30 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(place)
 
 
-def published(spark: SparkSession, store: str) -> dict[str, str]:
-    """The published batches, in order of their names, and the attempt that wrote each."""
+def _markers(spark: SparkSession, store: str) -> dict[str, str]:
     files, place = _file_system(spark, f"{store}/_published")
     if not files.exists(place):
         return {}
-    markers = sorted((status.getPath().getName() for status in files.listStatus(place)), reverse=True)
-    return dict(sorted(tuple(marker.rsplit(".", 1)) for marker in markers))
+    names = sorted((status.getPath().getName() for status in files.listStatus(place)), reverse=True)
+    return dict(sorted(tuple(name.rsplit(".", 1)) for name in names))
+
+
+def published(spark: SparkSession, store: str) -> dict[str, str]:
+    """The batches to read, in order of their names, and the attempt that wrote each."""
+    known = _markers(spark, store)
+    whole = max((name for name in known if name.endswith(COMPACTED)), default="")
+    return {name: attempt for name, attempt in known.items() if name >= whole}
 
 
-def publish(spark: SparkSession, store: str, tables: Mapping[str, DataFrame], names: Iterable[str]) -> list[str]:
-    """Write and publish the named batches, and return those that were not published before.
+def publish(spark: SparkSession, store: str, tables: Mapping[str, DataFrame], names: Iterable[str], repeat: bool = False) -> list[str]:
+    """Write and publish the named batches that are not published yet, and return their names.
 
     Each table holds the rows of all these batches, with a text column ``batch`` that
-    tells them apart. A batch may lack rows in any table.
+    tells them apart. A batch may lack rows in any table. With repeat, published batches are
+    written once more, for streams that must compute a repeated micro-batch to the end to keep
+    their state; readers see one of the equal copies.
     """
-    known = published(spark, store)
+    known = {} if repeat else _markers(spark, store)
     new = sorted(set(names) - set(known))
     if not new:
         return []
@@ -73,3 +86,11 @@ def read_batches(spark: SparkSession, store: str, table: str, schema: T.StructTy
         return spark.createDataFrame([], T.StructType([*schema.fields, _PLACE[BATCH]]))
     stored = spark.read.schema(T.StructType([*schema.fields, *_PLACE.fields])).parquet(path)
     return stored.where(F.concat_ws(".", BATCH, "attempt").isin(wanted)).drop("attempt")
+
+
+def compact(spark: SparkSession, store: str, table: str, schema: T.StructType, newest: Callable[[DataFrame], DataFrame]) -> None:
+    """Write what newest keeps of a one-table store as a batch that replaces all published so far."""
+    names = list(published(spark, store))
+    if len(names) > 1:
+        name = names[-1] + COMPACTED
+        publish(spark, store, {table: newest(read_batches(spark, store, table, schema, names)).withColumn(BATCH, F.lit(name))}, [name])

@@ -5,21 +5,26 @@ Every job keeps its progress in a checkpoint folder, so stopping and starting
 it again resumes where it stopped without losing or repeating rows. Each
 ``run_*`` function processes everything available, then stops
 (``availableNow``), and returns the job's output table read as a batch.
+
+Results that change are kept as versions: each micro-batch publishes its rows as a
+batch of its own (see ``sources.batches``), and readers take the newest version of each
+key. A crash at any point loses nothing, since a micro-batch that is run again is either
+published already or has left no trace.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dermatrix.functions.columns import is_nep, utc_day, utc_hour
-from dermatrix.operators.attributes import attach_attributes, attribute_values
+from dermatrix.functions.columns import is_nep, utc_hour
+from dermatrix.operators.attributes import attribute_values, branch_kind
 from dermatrix.operators.cleaning import derm_names
+from dermatrix.operators.joins import checked_broadcast
+from dermatrix.session import scratch_path
 from dermatrix.sources import uploads
-from dermatrix.streaming.tables import batch_folder, table_exists, upsert_partitions
+from dermatrix.sources.batches import BATCH, compact, path_exists, publish, read_batches
 
 EVALUATION_ROW = T.StructType(
     [
@@ -79,7 +84,7 @@ def run_evaluation_dedup(spark: SparkSession, source: str, output: str, checkpoi
         .start(output)
     )
     _await(query)
-    return spark.read.schema(EVALUATION_ROW).parquet(output)
+    return spark.read.schema(EVALUATION_ROW).parquet(output) if path_exists(spark, output) else spark.createDataFrame([], EVALUATION_ROW)
 
 
 def _hourly(rows: DataFrame) -> DataFrame:
@@ -88,30 +93,53 @@ def _hourly(rows: DataFrame) -> DataFrame:
     )
 
 
+HOURLY_COUNT = T.StructType(
+    [
+        T.StructField("dermId", T.StringType()),
+        T.StructField("hour", T.TimestampType()),
+        T.StructField("evaluations", T.LongType()),
+        T.StructField("nep", T.LongType()),
+    ]
+)
+
+
+def newest_hourly_counts(versions: DataFrame) -> DataFrame:
+    """The counts that the last batch gave for each derm and hour."""
+    newest = versions.groupBy("dermId", "hour").agg(F.max(F.struct(BATCH, "evaluations", "nep")).alias("newest"))
+    return newest.select("dermId", "hour", "newest.evaluations", "newest.nep")
+
+
 def run_hourly_counts(spark: SparkSession, source: str, output: str, checkpoint: str,
                       files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Evaluations and 'NEP's per (dermId, hour of createdAt), updated in place as late rows arrive.
+    """Evaluations and 'NEP's per (dermId, hour of createdAt), corrected as late rows arrive.
 
-    Copies are dropped by id first. Each micro-batch's changed hours are
-    upserted into a table partitioned by UTC month, rewriting only the
-    months it touches (a month holds at most derms x 744 rows).
+    Copies are dropped by id first. Each micro-batch publishes the hours it changed.
     """
     stream = read_stream(spark, source, EVALUATION_ROW, files_per_batch).where(F.col("createdAt").isNotNull())
     counts = _hourly(stream.dropDuplicates(["id"]))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("month", F.trunc(utc_day("hour"), "month"))
-        upsert_partitions(batch.sparkSession, output, rows, ["dermId", "hour"], "month")
+    def append(batch: DataFrame, batch_id: int) -> None:
+        publish_version(batch.sparkSession, output, "hours", batch, batch_id, repeat=True)
 
     query = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert)
+        .foreachBatch(append)
         .trigger(availableNow=True)
         .start()
     )
     _await(query)
-    return spark.read.parquet(output).select("dermId", "hour", "evaluations", "nep")
+    return newest_hourly_counts(read_batches(spark, output, "hours", HOURLY_COUNT))
+
+
+def compact_hourly_counts(spark: SparkSession, output: str) -> None:
+    compact(spark, output, "hours", HOURLY_COUNT, newest_hourly_counts)
+
+
+def publish_version(spark: SparkSession, store: str, table: str, rows: DataFrame, batch_id: int, repeat: bool = False) -> None:
+    """Publish a micro-batch's rows under a name that sorts by batch_id; a repeated micro-batch adds nothing."""
+    name = f"{batch_id:012d}"
+    publish(spark, store, {table: rows.withColumn(BATCH, F.lit(name))}, [name], repeat)
 
 
 def run_hourly_counts_watermark(spark: SparkSession, source: str, output: str, checkpoint: str,
@@ -140,11 +168,34 @@ def run_hourly_counts_watermark(spark: SparkSession, source: str, output: str, c
         .start(output)
     )
     _await(query)
-    return spark.read.parquet(output)
+    return spark.read.schema(HOURLY_COUNT).parquet(output) if path_exists(spark, output) else spark.createDataFrame([], HOURLY_COUNT)
+
+
+# One row per version of an (imageId, dermId): its evaluation with all attributes.
+MATRIX_VERSION = T.StructType(
+    [
+        T.StructField("imageId", T.LongType()),
+        T.StructField("dermId", T.StringType()),
+        T.StructField("derm", T.StringType()),
+        T.StructField("evaluationId", T.LongType()),
+        T.StructField("diagnosis", T.StringType()),
+        T.StructField(
+            "attributes",
+            T.ArrayType(
+                T.StructType(
+                    [T.StructField("kind", T.StringType()), T.StructField("attribute", T.StringType()), T.StructField("value", T.BooleanType())]
+                )
+            ),
+        ),
+    ]
+)
 
 
-# Number of storage partitions of the streamed long-form matrix.
-MATRIX_BUCKETS = 64
+def newest_evaluations(versions: DataFrame) -> DataFrame:
+    """The version with the highest evaluationId of each (imageId, dermId), whichever batch brought it."""
+    rest = [c for c in MATRIX_VERSION.fieldNames() if c not in ("imageId", "dermId", "evaluationId")]
+    newest = versions.groupBy("imageId", "dermId").agg(F.max(F.struct("evaluationId", *rest)).alias("newest"))
+    return newest.select("imageId", "dermId", "newest.*").select(*MATRIX_VERSION.fieldNames())
 
 
 def run_matrix_long(spark: SparkSession, source: str, derms: DataFrame, clinical_characteristics: DataFrame,
@@ -152,82 +203,71 @@ def run_matrix_long(spark: SparkSession, source: str, derms: DataFrame, clinical
                     files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Keep the long-form matrix current as evaluation batches arrive.
 
-    Per micro-batch: the highest id per (imageId, dermId) of the batch is
-    compared with the stored evaluation of that key; keys whose evaluation
-    changes get their long rows rebuilt from the lookup tables and are
-    upserted, rewriting only the storage buckets they fall in. A repeated
-    or older row changes nothing, so replaying a batch is harmless.
+    Per micro-batch, the highest id per (imageId, dermId) gets its attributes and is
+    published as a version. Stored rows are not read, and of the lookup tables only the
+    rows of the batch's evaluations are aggregated.
     """
     names = derm_names(derms)
-    attrs = attribute_values(clinical_characteristics, unfit_reasons)
-    bucket = F.pmod(F.xxhash64("imageId"), F.lit(MATRIX_BUCKETS)).alias("bucket")
-    columns = ["imageId", "dermId", "derm", "evaluationId", "diagnosis", "kind", "attribute", "value"]
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    def append(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        best = batch.join(names, "dermId", "inner").groupBy("imageId", "dermId", "derm").agg(
-            F.max(F.struct("id", "diagnosis")).alias("best")
-        ).select("imageId", "dermId", "derm", F.col("best.id").alias("id"), F.col("best.diagnosis").alias("diagnosis"))
-        if table_exists(session, output):
-            touched = [r[0] for r in best.select(bucket).distinct().collect()]
-            stored = (
-                session.read.parquet(output)
-                .where(F.col("bucket").isin(touched))
-                .groupBy("imageId", "dermId")
-                .agg(F.max("evaluationId").alias("storedId"))
-            )
-            best = best.join(stored, ["imageId", "dermId"], "left").where(
-                F.col("storedId").isNull() | (F.col("id") > F.col("storedId"))
-            ).drop("storedId")
-        long_rows = attach_attributes(best, attrs, "left").select(
-            "imageId",
-            "dermId",
-            "derm",
-            F.col("id").alias("evaluationId"),
-            "diagnosis",
-            F.when(F.col("attribute").isNotNull(), F.col("kind")).alias("kind"),
-            "attribute",
-            "value",
-        ).withColumn("bucket", bucket)
-        upsert_partitions(session, output, long_rows, ["imageId", "dermId"], "bucket",
-                          replaced=best.select("imageId", "dermId", bucket))
+        best = batch.join(names, "dermId").groupBy("imageId", "dermId", "derm").agg(F.max(F.struct("id", "diagnosis")).alias("best"))
+        path = scratch_path(session, "batch-evaluations")
+        best.select("imageId", "dermId", "derm", "best.*").write.parquet(path)
+        best = session.read.parquet(path)
+        ids = checked_broadcast(best.select(F.col("id").alias("evaluationId")))
+        own = [table.join(ids, "evaluationId", "left_semi") for table in (clinical_characteristics, unfit_reasons)]
+        attributes = best.join(attribute_values(*own), F.col("id") == F.col("evaluationId"), "left")
+        on_branch = F.when(F.col("kind") == branch_kind(), F.struct("kind", "attribute", "value"))
+        rows = attributes.groupBy("imageId", "dermId", "derm", F.col("id").alias("evaluationId"), "diagnosis").agg(
+            F.sort_array(F.collect_list(on_branch)).alias("attributes")
+        )
+        publish_version(session, output, "evaluations", rows, batch_id)
 
     query = (
         read_stream(spark, source, EVALUATION_ROW, files_per_batch)
         .writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert)
+        .foreachBatch(append)
         .trigger(availableNow=True)
         .start()
     )
     _await(query)
-    return spark.read.parquet(output).select(*columns)
+    newest = newest_evaluations(read_batches(spark, output, "evaluations", MATRIX_VERSION))
+    return newest.select(*MATRIX_VERSION.fieldNames()[:-1], F.inline_outer("attributes"))
+
+
+def compact_matrix_long(spark: SparkSession, output: str) -> None:
+    """Join the versions published so far into one batch, so that readers open fewer files."""
+    compact(spark, output, "evaluations", MATRIX_VERSION, newest_evaluations)
+
+
+INGESTED_LINE = T.StructType(
+    [
+        T.StructField("fileName", T.StringType()),
+        T.StructField("lineNo", T.IntegerType()),
+        T.StructField("fields", T.ArrayType(T.StringType())),
+    ]
+)
 
 
 def run_upload_ingest(spark: SparkSession, source: str, output: str, checkpoint: str,
                       files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Ingest uploaded files as they arrive: accepted rows per kind, rejected files listed.
 
-    All lines of a file arrive in the same delivery, so each micro-batch
-    judges whole files. A batch writes into folders named by its id
-    (``<output>/rows/kind=<kind>/batch=<id>``, ``<output>/rejected/batch=<id>``),
-    overwritten if the batch is replayed, so a restart neither loses nor
-    repeats a file's rows.
+    All lines of a file arrive in the same delivery, so each micro-batch judges whole
+    files. It parses them once and publishes one table per kind and the rejected files
+    together, so a restart neither loses nor repeats a file's rows.
     """
-    rows_path = os.path.join(output, "rows")
-    rejected_path = os.path.join(output, "rejected")
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.select("fileName", "lineNo", "line")
-        validation = uploads.upload_file_validation(lines)
-        validation.where(~F.col("accepted")).write.mode("overwrite").parquet(batch_folder(rejected_path, batch_id))
-        accepted = uploads.accepted_field_rows(lines)
-        for kind in sorted(uploads.UPLOAD_KIND_RECORDS):
-            (
-                accepted.where(F.col("kind") == kind)
-                .drop("kind")
-                .write.mode("overwrite")
-                .parquet(os.path.join(rows_path, f"kind={kind}", f"batch={batch_id}"))
-            )
+        session, name = batch.sparkSession, f"{batch_id:012d}"
+        path = scratch_path(session, "batch-lines")
+        uploads.parsed_lines(batch).write.parquet(path)
+        parsed = session.read.parquet(path)
+        accepted = uploads.accepted_from_parsed(parsed)
+        tables = {kind: accepted.where(F.col("kind") == kind).drop("kind") for kind in uploads.UPLOAD_KIND_RECORDS}
+        tables["rejected"] = uploads.upload_file_validation(batch, parsed).where(~F.col("accepted"))
+        publish(session, output, {table: rows.withColumn(BATCH, F.lit(name)) for table, rows in tables.items()}, [name])
 
     query = (
         read_stream(spark, source, UPLOAD_LINE, files_per_batch)
@@ -237,8 +277,11 @@ def run_upload_ingest(spark: SparkSession, source: str, output: str, checkpoint:
         .start()
     )
     _await(query)
-    schema = "kind string, fileName string, lineNo int, fields array<string>"
-    if not table_exists(spark, rows_path):
-        return spark.createDataFrame([], schema)
-    stored = spark.read.option("basePath", rows_path).parquet(rows_path)
-    return stored.select(F.col("kind").cast("string").alias("kind"), "fileName", "lineNo", "fields")
+    kinds = [
+        read_batches(spark, output, kind, INGESTED_LINE).select(F.lit(kind).alias("kind"), *INGESTED_LINE.fieldNames())
+        for kind in sorted(uploads.UPLOAD_KIND_RECORDS)
+    ]
+    every = kinds[0]
+    for rows in kinds[1:]:
+        every = every.unionByName(rows)
+    return every

@@ -5,6 +5,9 @@ import glob
 import os
 import tempfile
 
+import pytest
+
+from dermatrix.sources import batches
 from dermatrix.streaming import jobs
 
 EV = "id long, imageId long, diagnosis string, dermId string, createdAt timestamp, loadedAt timestamp"
@@ -49,6 +52,48 @@ def test_matrix_long_keeps_highest_id_even_when_late(spark, scratch):
     rows = jobs.run_matrix_long(spark, source, derms, cc, ur, out, ckpt).collect()
     got = sorted((r.imageId, r.dermId, r.evaluationId, r.kind, r.attribute, r.value) for r in rows)
     assert got == [(1, "derm-1", 7, "characteristic", "crusts", False), (2, "derm-2", 8, "unfit_reason", "blurry", True)]
+    jobs.compact_matrix_long(spark, out)
+    assert list(batches.published(spark, out)) == ["000000000001~"]
+    again = jobs.run_matrix_long(spark, source, derms, cc, ur, out, ckpt).collect()
+    assert sorted(map(repr, again)) == sorted(map(repr, rows))
+
+
+@pytest.mark.parametrize("moment", ["while rows are written", "before the marker", "after the marker"])
+def test_a_crash_loses_and_repeats_nothing(spark, scratch, monkeypatch, moment):
+    source, out, ckpt = (os.path.join(scratch, name) for name in ("source", "out", "ckpt"))
+    deliver(spark, source, "d1", [(1, 1, "L1", "derm-1", ts(1, 5), ts(1, 6)), (2, 1, "NEP", "derm-1", ts(1, 5), ts(1, 6))])
+    jobs.run_hourly_counts(spark, source, out, ckpt)
+    deliver(spark, source, "d2", [(3, 1, "L1", "derm-1", ts(1, 5), ts(2, 6)), (4, 1, "L1", "derm-2", ts(1, 5), ts(2, 6))])
+    publish, place = batches.publish, batches._file_system
+
+    def crashing(session, store, tables, names, repeat=False):
+        if moment == "while rows are written":
+            tables = {name: rows.selectExpr("* except(nep)", "raise_error('crash') AS nep") for name, rows in tables.items()}
+        found = publish(session, store, tables, names, repeat)
+        raise RuntimeError(f"crash after {found}")
+
+    def no_marker(session, path):
+        if "/_published/" in path:
+            raise RuntimeError("crash")
+        return place(session, path)
+
+    monkeypatch.setattr(jobs, "publish", crashing)
+    if moment == "before the marker":
+        monkeypatch.setattr(batches, "_file_system", no_marker)
+    with pytest.raises(Exception, match="crash"):
+        jobs.run_hourly_counts(spark, source, out, ckpt)
+    monkeypatch.undo()
+    rows = {(r.dermId, r.evaluations, r.nep) for r in jobs.run_hourly_counts(spark, source, out, ckpt).collect()}
+    assert rows == {("derm-1", 3, 1), ("derm-2", 1, 0)}
+
+
+def test_late_rows_are_dropped_once_their_hour_is_final(spark, scratch):
+    source, out, ckpt = (os.path.join(scratch, name) for name in ("source", "out", "ckpt"))
+    deliver(spark, source, "d1", [(1, 1, "L1", "derm-1", ts(1, 5), ts(1, 6)), (2, 1, "L1", "derm-1", ts(4, 5), ts(4, 6))])
+    jobs.run_hourly_counts_watermark(spark, source, out, ckpt)
+    deliver(spark, source, "d2", [(3, 1, "L1", "derm-1", ts(1, 5), ts(5, 6)), (4, 1, "L1", "derm-1", ts(9, 5), ts(9, 6))])
+    rows = jobs.run_hourly_counts_watermark(spark, source, out, ckpt).collect()
+    assert {(r.hour, r.evaluations) for r in rows} == {(ts(1, 5), 1), (ts(4, 5), 1)}
 
 
 def test_hourly_counts_update_late_hours(spark, scratch):
