@@ -34,6 +34,7 @@ MIN_WORDS = 1
 HUB_WORDS = 5  # rarest words of a line whose neighbours in rarity it may share with an earlier line
 COUNT_BITS = 20
 MARK_BITS = 26
+SLICE_BYTES = 1 << 20  # of text described at a time; each byte takes about a hundred more
 LINE_BITS = 24  # of the number that sorts words; a text with more lines is sorted in several parts
 
 _LINES = "doc_id long, line int, n int, signature long, digest long, check long, prefix array<int>, wide array<long>"
@@ -52,7 +53,7 @@ def _line_places(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
 
 def _line_words(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """(first row, word hashes, each word's line, each line's row and number) for runs of whole texts."""
-    for row, _, data, offsets in words.text_slices(column):
+    for row, _, data, offsets in words.text_slices(column, SLICE_BYTES):
         starts, ends = words.spans(data, offsets)
         hashes = words.span_hashes(data, starts, ends, fold_case=True)
         begins, doc, number = _line_places(data, offsets)
@@ -307,4 +308,5 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, percent: int = PERCENT, mi
     gone = checked_broadcast(stored(spark, gone, "removed-lines"))  # while it is small, texts need no shuffle
     joined = docs.join(gone, docs["doc_id"] == gone["gone_id"], "left").select(*[docs[c] for c in docs.columns], "removed_lines")
     changed = F.when(F.col("removed_lines").isNotNull(), F.col("text"))  # other texts stay where they are
-    return joined.withColumn("text", F.coalesce(_without_lines(changed, "removed_lines"), "text"))
+    without = _without_lines.asNondeterministic()  # or a later filter on text would run it twice
+    return joined.withColumn("text", F.coalesce(without(changed, "removed_lines"), "text"))
