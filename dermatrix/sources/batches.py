@@ -88,9 +88,13 @@ def read_batches(spark: SparkSession, store: str, table: str, schema: T.StructTy
     return stored.where(F.concat_ws(".", BATCH, "attempt").isin(wanted)).drop("attempt")
 
 
-def compact(spark: SparkSession, store: str, table: str, schema: T.StructType, newest: Callable[[DataFrame], DataFrame]) -> None:
-    """Write what newest keeps of a one-table store as a batch that replaces all published so far."""
+def compact(spark: SparkSession, store: str, tables: Mapping[str, tuple[T.StructType, Callable[[DataFrame], DataFrame]]]) -> None:
+    """Write one batch that replaces all published so far.
+
+    tables names every table of the store, with its schema and the function that keeps what still counts.
+    """
     names = list(published(spark, store))
     if len(names) > 1:
         name = names[-1] + COMPACTED
-        publish(spark, store, {table: newest(read_batches(spark, store, table, schema, names)).withColumn(BATCH, F.lit(name))}, [name])
+        kept = {table: newest(read_batches(spark, store, table, schema, names)) for table, (schema, newest) in tables.items()}
+        publish(spark, store, {table: rows.withColumn(BATCH, F.lit(name)) for table, rows in kept.items()}, [name])

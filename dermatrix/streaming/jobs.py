@@ -133,7 +133,7 @@ def run_hourly_counts(spark: SparkSession, source: str, output: str, checkpoint:
 
 
 def compact_hourly_counts(spark: SparkSession, output: str) -> None:
-    compact(spark, output, "hours", HOURLY_COUNT, newest_hourly_counts)
+    compact(spark, output, {"hours": (HOURLY_COUNT, newest_hourly_counts)})
 
 
 def publish_version(spark: SparkSession, store: str, table: str, rows: DataFrame, batch_id: int, repeat: bool = False) -> None:
@@ -238,7 +238,7 @@ def run_matrix_long(spark: SparkSession, source: str, derms: DataFrame, clinical
 
 def compact_matrix_long(spark: SparkSession, output: str) -> None:
     """Join the versions published so far into one batch, so that readers open fewer files."""
-    compact(spark, output, "evaluations", MATRIX_VERSION, newest_evaluations)
+    compact(spark, output, {"evaluations": (MATRIX_VERSION, newest_evaluations)})
 
 
 INGESTED_LINE = T.StructType(
