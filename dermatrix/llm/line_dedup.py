@@ -34,7 +34,7 @@ MIN_WORDS = 1
 HUB_WORDS = 5  # rarest words of a line whose neighbours in rarity it may share with an earlier line
 COUNT_BITS = 20
 MARK_BITS = 26
-SLICE_BYTES = 1 << 20  # of text described at a time; each byte takes about a hundred more
+SLICE_BYTES = 1 << 19  # of text described at a time; each byte takes about a hundred more
 LINE_BITS = 24  # of the number that sorts words; a text with more lines is sorted in several parts
 
 _LINES = "doc_id long, line int, n int, signature long, digest long, check long, prefix array<int>, wide array<long>"

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from dermatrix.llm import words
 
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 19
 MAX_WORDS = 2_000_000  # known words at which a worker starts afresh, to bound its memory
 WORD_END = "</w>"
 _LETTERS = re.compile("[a-zA-ZÀ-ÖØ-öø-ÿ]+")

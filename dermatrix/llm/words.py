@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 BLOCK_BYTES = 1 << 20
 
 _rng = np.random.default_rng(20260109)
