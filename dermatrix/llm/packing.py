@@ -27,7 +27,7 @@ CAPACITY = 2048
 CLASSES = 32
 SPARE = 1 / 48  # share of its place in a class that a piece may leave empty
 END_ID = 1
-FLUSH_ROWS = 20_000
+FLUSH_ROWS = 2_000  # pieces returned at a time, each of at most a sequence's ids
 
 
 def cuts(length: int, capacity: int = CAPACITY) -> list[int]:

@@ -18,6 +18,7 @@ from dermatrix.llm.line_dedup import dedup_lines
 from dermatrix.llm.near_duplicates import near_duplicates
 from dermatrix.llm.packing import pack_documents
 from dermatrix.llm.quality import judge_quality
+from dermatrix.llm.scratch import limit_batches
 from dermatrix.llm.sharding import assign_shards
 from dermatrix.llm.token_counts import section_tokens
 from dermatrix.llm.toxicity import learn_density, learn_lexicon, score_toxicity
@@ -31,6 +32,7 @@ def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
     On a cluster the package is shipped with --py-files.
     """
+    limit_batches(spark)
     if spark.sparkContext.master.startswith("local"):
         paths = spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep)
         if _ROOT not in paths:

@@ -1,4 +1,4 @@
-"""Intermediate tables of a job, written to the folder that all executors share."""
+"""Memory and intermediate tables of a job; the tables go to the folder that all executors share."""
 
 from __future__ import annotations
 
@@ -7,6 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from dermatrix.session import scratch_path
 
 
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession, limit: str = "4m") -> None:
+    """Bound the bytes of texts that travel to a Python worker at once, unless the session has a limit of its own.
+
+    By default only their number is bounded, and ten thousand long texts fill a worker's memory.
+    """
+    if spark.conf.get(BATCH_LIMIT, None) is None:
+        spark.conf.set(BATCH_LIMIT, limit)
+
+
 def stored(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     """df as a Parquet table in the shared checkpoint folder: computed once, safe if an executor is lost.
 
