@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,25 +17,16 @@ from dermatrix.llm.line_dedup import dedup_lines
 from dermatrix.llm.near_duplicates import near_duplicates
 from dermatrix.llm.packing import pack_documents
 from dermatrix.llm.quality import judge_quality
-from dermatrix.llm.scratch import limit_batches
+from dermatrix.llm.scratch import prepare_workers
 from dermatrix.llm.sharding import assign_shards
 from dermatrix.llm.token_counts import section_tokens
 from dermatrix.llm.toxicity import learn_density, learn_lexicon, score_toxicity
 from dermatrix.sources.tables import read_table
 
-_ROOT = str(Path(__file__).resolve().parents[2])
-
 
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A stored table. In a local session the Python workers also learn where this package lies.
-
-    On a cluster the package is shipped with --py-files.
-    """
-    limit_batches(spark)
-    if spark.sparkContext.master.startswith("local"):
-        paths = spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep)
-        if _ROOT not in paths:
-            spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(p for p in [_ROOT, *paths] if p)
+    """A stored table, in a session whose Python workers are ready for texts."""
+    prepare_workers(spark)
     return read_table(spark, folder, name)
 
 
