@@ -15,12 +15,12 @@ from dermatrix.llm.line_dedup import dedup_lines
 from dermatrix.llm.near_duplicates import near_duplicates
 from dermatrix.llm.packing import pack_documents
 from dermatrix.llm.quality import passes_quality
-from dermatrix.llm.scratch import limit_batches, stored
+from dermatrix.llm.scratch import prepare_workers, stored
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules. Null and empty texts don't; repeated rows are judged alike."""
-    limit_batches(spark)
+    prepare_workers(spark)
     return docs.filter(passes_quality("text"))
 
 
@@ -29,7 +29,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     n_chars follows the text. Null texts pass unchanged, and so do rows without a doc_id.
     """
-    limit_batches(spark)
+    prepare_workers(spark)
     clean = dedup_lines(spark, docs).filter(F.col("removed_lines").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     n_chars = F.when(F.col("removed_lines").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType)
     return clean.withColumn("n_chars", n_chars).select(*docs.columns)
@@ -40,7 +40,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and blank texts are nobody's copies, and rows without a doc_id stay.
     """
-    limit_batches(spark)
+    prepare_workers(spark)
     others = near_duplicates(spark, docs).filter("not kept").select("doc_id")
     return docs.join(stored(spark, others, "near-copies"), "doc_id", "left_anti").select(*docs.columns)
 
@@ -53,7 +53,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of token ids in training sequences; a null text is an empty one."""
-    limit_batches(spark)
+    prepare_workers(spark)
     return pack_documents(docs, queries.tokenizer_file("word_bpe_49k.json"))
 
 
