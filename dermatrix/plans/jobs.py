@@ -19,6 +19,7 @@ from dermatrix.operators import (
     agreement,
     approx,
     attributes,
+    bias,
     capture,
     characteristics,
     cleaning,
@@ -28,6 +29,7 @@ from dermatrix.operators import (
     quality,
     registry,
     reliability,
+    turnaround,
 )
 from dermatrix.functions.columns import is_diagnosed, is_nep
 from dermatrix.operators.attributes import characteristic_rows, unfit_reason_rows
@@ -134,6 +136,12 @@ def capture_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return capture.capture_quality_report(images, _ev(spark, folder), _derms(spark, folder), _ur(spark, folder))
 
 
+def diagnosis_turnaround(spark: SparkSession, folder: str) -> DataFrame:
+    """Per upload month, how long images wait for their first diagnosis."""
+    images = read_table(spark, folder, "images")
+    return turnaround.diagnosis_turnaround(images, _ev(spark, folder), _derms(spark, folder))
+
+
 # Cleaning, filters and joins.
 
 def evaluations_distinct(spark: SparkSession, folder: str) -> DataFrame:
@@ -289,6 +297,11 @@ def panel_reliability(spark: SparkSession, folder: str) -> DataFrame:
     return agreement.panel_reliability(_ev(spark, folder), _derms(spark, folder), _cc(spark, folder))
 
 
+def diagnosis_bias_by_derm(spark: SparkSession, folder: str) -> DataFrame:
+    """Diagnoses that a derm gives more or less often than colleagues do on the same images."""
+    return bias.diagnosis_bias_by_derm(_ev(spark, folder), _derms(spark, folder))
+
+
 def diagnosis_confusion(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of different diagnoses given to the same image, and how often."""
     return agreement.diagnosis_confusion(_ev(spark, folder), _derms(spark, folder))
