@@ -23,6 +23,7 @@ from dermatrix.operators import (
     capture,
     characteristics,
     cleaning,
+    file_impact,
     history,
     matrix,
     model,
@@ -361,6 +362,13 @@ def rejected_upload_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def rejected_file_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Images left incomplete or missing by each rejected file. Lines are parsed once, into a table of their own."""
+    lines, path = _lines(spark, folder), scratch_path(spark, "parsed-upload-lines")
+    uploads.parsed_lines(lines).drop("line").write.parquet(path)
+    return file_impact.rejected_file_impact(lines, spark.read.parquet(path))
+
+
 def ingest_evaluations_csv(spark: SparkSession, folder: str) -> DataFrame:
     return uploads.typed_rows(_lines(spark, folder), "evaluations")
 
