@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from dermatrix.functions.columns import utc_instant
 from dermatrix.operators.cleaning import derm_names, latest_per_image_derm
-from dermatrix.operators.joins import checked_broadcast
+from dermatrix.operators.joins import broadcast_if_few, narrow_to_few
 from dermatrix.operators.matrix import MatrixColumn, cells_for_layout, evaluation_rows, layout_in_use
 from dermatrix.operators.registry import assert_registry_usable
 from dermatrix.session import scratch_path
@@ -75,18 +75,15 @@ def total_uses(changes: DataFrame) -> DataFrame:
 def _loaded_rows(inputs: Inputs, evaluations: DataFrame) -> DataFrame:
     """The highest of the evaluations per image and derm with its attributes, stored for the run.
 
-    Of the child tables, only the rows of these evaluations are shuffled.
+    For a day's load, only the child rows of its evaluations are shuffled.
     """
     spark = evaluations.sparkSession
     path = scratch_path(spark, "loaded-evaluations")
     latest_per_image_derm(evaluations).write.parquet(path)
     latest = spark.read.parquet(path)
-    ids = checked_broadcast(latest.select(F.col("id").alias("evaluationId")))
-    own = inputs._replace(
-        evaluations=latest,
-        clinical_characteristics=inputs.clinical_characteristics.join(ids, "evaluationId", "left_semi"),
-        unfit_reasons=inputs.unfit_reasons.join(ids, "evaluationId", "left_semi"),
-    )
+    ids = latest.select(F.col("id").alias("evaluationId"))
+    marks, reasons = narrow_to_few("evaluationId", ids, inputs.clinical_characteristics, inputs.unfit_reasons)
+    own = inputs._replace(evaluations=latest, clinical_characteristics=marks, unfit_reasons=reasons)
     path = scratch_path(spark, "loaded-rows")
     evaluation_rows(own).select(*STORED_EVALUATION.fieldNames()).write.parquet(path)
     return spark.read.schema(STORED_EVALUATION).parquet(path)
@@ -94,7 +91,7 @@ def _loaded_rows(inputs: Inputs, evaluations: DataFrame) -> DataFrame:
 
 def column_changes(stored: DataFrame, loaded: DataFrame) -> DataFrame:
     """How the loaded rows change the number of shown evaluations that use each column."""
-    touched = checked_broadcast(loaded.select("imageId", "dermId"))
+    touched = broadcast_if_few(loaded.select("imageId", "dermId"))
     before = stored.join(touched, _same(stored, touched, "imageId", "dermId"), "left_semi")
     both = before.withColumn("stored", F.lit(True)).unionByName(loaded.withColumn("stored", F.lit(False)))
     shown = both.groupBy("imageId", "dermId").agg(

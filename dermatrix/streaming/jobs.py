@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from dermatrix.functions.columns import is_nep, utc_hour
 from dermatrix.operators.attributes import attribute_values, branch_kind
 from dermatrix.operators.cleaning import derm_names
-from dermatrix.operators.joins import checked_broadcast
+from dermatrix.operators.joins import narrow_to_few
 from dermatrix.session import scratch_path
 from dermatrix.sources import uploads
 from dermatrix.sources.batches import BATCH, compact, path_exists, publish, read_batches
@@ -204,8 +204,8 @@ def run_matrix_long(spark: SparkSession, source: str, derms: DataFrame, clinical
     """Keep the long-form matrix current as evaluation batches arrive.
 
     Per micro-batch, the highest id per (imageId, dermId) gets its attributes and is
-    published as a version. Stored rows are not read, and of the lookup tables only the
-    rows of the batch's evaluations are aggregated.
+    published as a version. Stored rows are not read, and for all but very large batches,
+    only the lookup rows of the batch's evaluations are shuffled.
     """
     names = derm_names(derms)
 
@@ -215,8 +215,7 @@ def run_matrix_long(spark: SparkSession, source: str, derms: DataFrame, clinical
         path = scratch_path(session, "batch-evaluations")
         best.select("imageId", "dermId", "derm", "best.*").write.parquet(path)
         best = session.read.parquet(path)
-        ids = checked_broadcast(best.select(F.col("id").alias("evaluationId")))
-        own = [table.join(ids, "evaluationId", "left_semi") for table in (clinical_characteristics, unfit_reasons)]
+        own = narrow_to_few("evaluationId", best.select(F.col("id").alias("evaluationId")), clinical_characteristics, unfit_reasons)
         attributes = best.join(attribute_values(*own), F.col("id") == F.col("evaluationId"), "left")
         on_branch = F.when(F.col("kind") == branch_kind(), F.struct("kind", "attribute", "value"))
         rows = attributes.groupBy("imageId", "dermId", "derm", F.col("id").alias("evaluationId"), "diagnosis").agg(
