@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dermatrix.functions.columns import has_code, is_nep, ratio
 from dermatrix.operators.attributes import characteristic_rows, unfit_reason_rows
 from dermatrix.operators.cleaning import counted_evaluations
+from dermatrix.operators.joins import dealt_by
 
 
 def _resolved(rows: DataFrame) -> DataFrame:
@@ -16,7 +17,7 @@ def _resolved(rows: DataFrame) -> DataFrame:
     Partitioned by evaluationId first, so the join on the evaluation id that
     follows reuses this shuffle.
     """
-    return rows.repartition("evaluationId").groupBy("evaluationId", "attribute").agg(F.max("value").alias("value"))
+    return dealt_by("evaluationId", rows)[0].groupBy("evaluationId", "attribute").agg(F.max("value").alias("value"))
 
 
 def counted_characteristics(evaluations: DataFrame, derms: DataFrame, clinical_characteristics: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from dermatrix.functions.columns import attribute_name, is_nep
 from dermatrix.operators.attributes import characteristic_rows, unfit_reason_rows
 from dermatrix.operators.cleaning import derm_names, distinct_evaluations
+from dermatrix.operators.joins import dealt_by
 from dermatrix.schemas import CHARACTERISTIC_KIND, TABLE_RECORDS, UNFIT_REASON_KIND, non_null_columns
 from dermatrix.sources.tables import Inputs
 
@@ -64,36 +65,30 @@ def assert_not_null(inputs: Inputs) -> None:
 def orphan_child_rows(inputs: Inputs) -> DataFrame:
     """Child rows whose evaluationId matches no evaluation: kind, evaluationId, rows.
 
-    Child rows are partitioned by evaluationId once; the count and the
-    anti-join against the evaluation ids both reuse that partitioning.
+    Only orphans are counted: the join comes first, so that no task has to hold
+    the ids of all child rows or evaluations of its partition.
     """
-    ids = inputs.evaluations.select(F.col("id").alias("evaluationId")).distinct()
-    children = (
-        inputs.clinical_characteristics.select("evaluationId", F.lit(CHARACTERISTIC_KIND).alias("kind"))
-        .unionByName(inputs.unfit_reasons.select("evaluationId", F.lit(UNFIT_REASON_KIND).alias("kind")))
-        .repartition("evaluationId")
-        .groupBy("kind", "evaluationId")
-        .agg(F.count(F.lit(1)).alias("rows"))
+    ids = inputs.evaluations.select(F.col("id").alias("evaluationId"))
+    children = inputs.clinical_characteristics.select("evaluationId", F.lit(CHARACTERISTIC_KIND).alias("kind")).unionByName(
+        inputs.unfit_reasons.select("evaluationId", F.lit(UNFIT_REASON_KIND).alias("kind"))
     )
-    return children.join(ids, "evaluationId", "left_anti").select("kind", "evaluationId", "rows")
+    children, ids = dealt_by("evaluationId", children, ids)
+    orphans = children.join(ids.hint("merge"), "evaluationId", "left_anti")
+    return orphans.groupBy("kind", "evaluationId").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def misplaced_child_rows(inputs: Inputs) -> DataFrame:
     """Characteristics on 'NEP' evaluations and reasons on diagnosed ones.
 
-    Columns: kind, evaluationId, attribute, diagnosis, rows.
+    Columns: kind, evaluationId, attribute, diagnosis, rows. Only misplaced rows
+    are counted, after the join.
     """
-    children = (
-        characteristic_rows(inputs.clinical_characteristics)
-        .unionByName(unfit_reason_rows(inputs.unfit_reasons))
-        .repartition("evaluationId")
-        .groupBy("kind", "evaluationId", "attribute")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
-    ev = inputs.evaluations.select(F.col("id").alias("evaluationId"), "diagnosis").distinct()
-    joined = children.join(ev, "evaluationId", "inner")
+    children = characteristic_rows(inputs.clinical_characteristics).unionByName(unfit_reason_rows(inputs.unfit_reasons))
+    ev = inputs.evaluations.select(F.col("id").alias("evaluationId"), "diagnosis")
+    children, ev = dealt_by("evaluationId", children.drop("value"), ev)
+    joined = children.join(ev.distinct().hint("merge"), "evaluationId", "inner")
     wrong = F.when(F.col("kind") == CHARACTERISTIC_KIND, is_nep("diagnosis")).otherwise(~is_nep("diagnosis"))
-    return joined.where(wrong).select("kind", "evaluationId", "attribute", "diagnosis", "rows")
+    return joined.where(wrong).groupBy("kind", "evaluationId", "attribute", "diagnosis").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def unknown_derm_evaluations(evaluations: DataFrame, derms: DataFrame) -> DataFrame:
