@@ -16,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dermatrix.functions.sql_text import map_of
 from dermatrix.operators.characteristics import counted_characteristics
 from dermatrix.operators.quality import CODE_PATTERN
 
@@ -30,13 +31,16 @@ def feature_table(evaluations: DataFrame, derms: DataFrame, clinical_characteris
         F.col("diagnosis").rlike(CODE_PATTERN)
     )
     attributes = sorted(r["attribute"] for r in marks.select("attribute").distinct().collect())
-    aggs = []
-    names = []
-    for i, a in enumerate(attributes):
-        aggs.append(F.max(F.when((F.col("attribute") == a) & F.col("value"), 1.0).otherwise(0.0)).alias(f"p{i}"))
-        aggs.append(F.max(F.when((F.col("attribute") == a) & ~F.col("value"), 1.0).otherwise(0.0)).alias(f"a{i}"))
-        names += [f"p{i}", f"a{i}"]
-    table = marks.groupBy("id", "diagnosis").agg(*aggs)
+    # Grouped as a short list of marks; a column per feature would multiply the memory of the grouping.
+    number = F.expr(f"try_element_at({map_of({a: i for i, a in enumerate(attributes)})}, attribute)")
+    present = F.collect_list(F.when(F.col("value"), number)).alias("present")
+    absent = F.collect_list(F.when(~F.col("value"), number)).alias("absent")
+    names = [f"{side}{i}" for i in range(len(attributes)) for side in "pa"]
+    flags = [
+        F.array_contains(marked, F.lit(i)).cast("double").alias(f"{marked[0]}{i}")
+        for i in range(len(attributes)) for marked in ("present", "absent")
+    ]
+    table = marks.groupBy("id", "diagnosis").agg(present, absent).select("id", "diagnosis", *flags)
     split = F.when(F.pmod(F.xxhash64("id"), F.lit(HOLD_OUT_EVERY)) == 0, F.lit("test")).otherwise(F.lit("train"))
     return table.withColumn("split", split), names
 
